@@ -20,7 +20,8 @@ LISTING_ORDER = ["hot", "new", "top"]
 DEFAULT_LIMIT = 100
 DEFAULT_MIN_LENGTH = 10
 DEFAULT_COMMENTS_PER_POST = 50
-DEFAULT_BASE_URL = "https://www.reddit.com"
+# Site prefix that makes the relative permalinks of the landed rows absolute.
+DEFAULT_BASE_URL = "https://reddit.com"
 
 LISTING_COLUMNS = [f.name for f in RAW_LISTINGS.fields]
 COMMENT_RAW_COLUMNS = [f.name for f in RAW_COMMENTS.fields]
@@ -68,8 +69,11 @@ def gate_post_length(raw: DataFrame, min_length: int = DEFAULT_MIN_LENGTH) -> Da
     return raw.where(F.coalesce(F.length(tested) >= min_length, F.lit(False)))
 
 
-def normalize_posts(raw: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Raw listing rows as stored post fields, one output row per input row."""
+def normalize_posts(raw: DataFrame, base_url: str = DEFAULT_BASE_URL, keep: tuple = ()) -> DataFrame:
+    """Raw listing rows as stored post fields, one output row per input row.
+
+    ``keep`` names extra input columns to carry along unchanged.
+    """
     body = F.coalesce(F.col("selftext"), F.lit(""))
     full = F.when(body == "", F.col("title")).otherwise(F.concat(F.col("title"), F.lit(". "), body))
     return raw.select(
@@ -77,8 +81,8 @@ def normalize_posts(raw: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFra
         full.alias("full_text"), F.coalesce("author", F.lit("[deleted]")).alias("author"),
         epoch_to_timestamp(F.col("created_utc")).alias("created_utc"),
         "score", "upvote_ratio", "num_comments", "url",
-        F.concat(F.lit(base_url), F.col("permalink")).alias("permalink"), "source", "fetched_at",
-    ).select([F.col(f.name).cast(f.dataType) for f in POST_FIELDS.fields])
+        F.concat(F.lit(base_url), F.col("permalink")).alias("permalink"), "source", "fetched_at", *keep,
+    ).select([F.col(f.name).cast(f.dataType) for f in POST_FIELDS.fields] + list(keep))
 
 
 def epoch_to_timestamp(seconds):
@@ -119,9 +123,11 @@ def comments_for_posts(raw_comments: DataFrame, posts: DataFrame) -> DataFrame:
     return raw_comments.join(accepted_posts(posts), ["run_id", "post_id"], "left_semi")
 
 
-def normalize_comments(raw: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+def normalize_comments(raw: DataFrame, base_url: str = DEFAULT_BASE_URL, keep: tuple = ()) -> DataFrame:
     """Raw comment rows as stored comment fields with their own community.
 
+    ``keep`` names extra input columns to carry along unchanged.
+
     Missing score and depth become 0 and a missing time 1970-01-01 00:00.
     """
     return raw.select(
@@ -131,8 +137,8 @@ def normalize_comments(raw: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Data
         F.coalesce("score", F.lit(0)).alias("score"),
         F.coalesce(epoch_to_timestamp(F.col("created_utc")), F.timestamp_micros(F.lit(0))).alias("created_utc"),
         F.concat(F.lit(base_url), F.col("permalink")).alias("permalink"),
-        F.coalesce("depth", F.lit(0)).alias("depth"), "fetched_at",
-    ).select([F.col(f.name).cast(f.dataType) for f in COMMENT_FIELDS.fields])
+        F.coalesce("depth", F.lit(0)).alias("depth"), "fetched_at", *keep,
+    ).select([F.col(f.name).cast(f.dataType) for f in COMMENT_FIELDS.fields] + list(keep))
 
 
 POST_REQUIRED = ("post_id", "subreddit", "title")

@@ -192,8 +192,9 @@ def score_text(df: DataFrame, text_col: str, key: list[str], lexicon: DataFrame,
     a text without tokens scores 0 on all four.
     """
     prepared = tokenize_for_scoring(df, text_col)
-    lex = broadcast_if_small(lexicon.select(F.col("term").alias("w"), "valence"))
-    terms = lexicon.select(F.col("term").alias("_t"), F.lit(True).alias("_in"))
+    # One size check; every lookup below reads the same (reused) broadcast.
+    checked = broadcast_if_small(lexicon.select("term", "valence"))
+    lex = checked.select(F.col("term").alias("w"), "valence")
 
     tokens = prepared.select(*key, "_cap_diff", "_but", F.explode(_token_contexts()).alias("t")) \
         .select(*key, "_cap_diff", "_but", "t.*")
@@ -201,7 +202,7 @@ def score_text(df: DataFrame, text_col: str, key: list[str], lexicon: DataFrame,
     tokens = tokens.where(~F.col("w").isin(degree_words) & ~((F.col("w") == "kind") & F.coalesce(F.col("n1") == "of", F.lit(False))))
     hits = tokens.join(lex, "w")
     for col_name in ("p1", "p2", "p3", "n1"):
-        flag = broadcast_if_small(terms).withColumnRenamed("_t", col_name).withColumnRenamed("_in", col_name + "_in")
+        flag = checked.select(F.col("term").alias(col_name), F.lit(True).alias(col_name + "_in"))
         hits = hits.join(flag, col_name, "left") \
             .withColumn(col_name + "_in", F.coalesce(F.col(col_name + "_in"), F.lit(False)))
     hits = _rule_valences(hits, rules)

@@ -120,7 +120,8 @@ def accepted_posts(posts: DataFrame) -> DataFrame:
 
 def comments_for_posts(raw_comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Raw comments whose (run_id, post_id) is an accepted post of the same run."""
-    return raw_comments.join(accepted_posts(posts), ["run_id", "post_id"], "left_semi")
+    return raw_comments.join(accepted_posts(posts), ["run_id", "post_id"], "left_semi") \
+        .select(raw_comments.columns)
 
 
 def normalize_comments(raw: DataFrame, base_url: str = DEFAULT_BASE_URL, keep: tuple = ()) -> DataFrame:

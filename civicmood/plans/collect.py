@@ -111,7 +111,8 @@ def ingest_comments(raw_comments: DataFrame, accepted: DataFrame, lexicon: DataF
 
 def only_communities(df: DataFrame, communities: DataFrame) -> DataFrame:
     """Rows whose ``subreddit`` is one of ``communities`` (a small configured list)."""
-    return df.join(broadcast_if_small(communities.select("subreddit").distinct()), "subreddit", "left_semi")
+    return df.join(broadcast_if_small(communities.select("subreddit").distinct()), "subreddit", "left_semi") \
+        .select(df.columns)
 
 
 @dataclass

@@ -112,6 +112,18 @@ def top_comments_per_post(comments: DataFrame, n: int = DEFAULT_COMMENTS_PER_POS
     return ranked.dropDuplicates(["run_id", "post_id", "position"]).drop("_rank")
 
 
+def newest_fetch_per_comment(comments: DataFrame) -> DataFrame:
+    """One row per (run_id, post_id, id): the latest fetch, ties to the lower position.
+
+    Collectors working on the same run can list one comment twice, at two
+    positions with different counters. The window is partitioned like the
+    top-N before it, so it adds no shuffle.
+    """
+    w = Window.partitionBy("run_id", "post_id", "id").orderBy(
+        F.col("fetched_at").desc_nulls_last(), F.col("position").asc())
+    return comments.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
 def accepted_posts(posts: DataFrame) -> DataFrame:
     """(run_id, post_id) pairs of accepted posts; NULL or empty ids match nothing."""
     return posts.select("run_id", "post_id").where(

@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from civicmood.operators.common import global_rank, newest_first, timestamp_literal, top_k
 from civicmood.schemas import COMMENTS, POSTS
@@ -50,9 +50,12 @@ def merge_keyed(current: DataFrame, batch: DataFrame, key: str, target: StructTy
     names = [f.name for f in target.fields]
     cur = current.select(names).withColumn("_from_batch", F.lit(0))
     new = stamp_batch(batch, target, written_at).withColumn("_from_batch", F.lit(1))
-    w = Window.partitionBy(key).orderBy(F.col("fetched_at").desc_nulls_last(),
-                                        F.col("run_id").desc_nulls_last(), F.col("_from_batch").desc())
     both = cur.unionByName(new)
+    # The row hash only settles exact ties (two fetches in one run at the same
+    # instant), so that the result never depends on partitioning.
+    w = Window.partitionBy(key).orderBy(F.col("fetched_at").desc_nulls_last(),
+                                        F.col("run_id").desc_nulls_last(), F.col("_from_batch").desc(),
+                                        F.xxhash64(*names).desc())
     out = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     return out if keep_origin else out.drop("_from_batch")
 
@@ -121,7 +124,7 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
     merged = merge_keyed(touched, stamped, key, target, written_at, keep_origin=True)
     staged = _staging_dir(spark, "merged")
     clustered_by_date(merged, key).write.partitionBy("created_date").parquet(staged)
-    merged = spark.read.parquet(staged)
+    merged = spark.read.schema(StructType(target.fields + [StructField("_from_batch", IntegerType())])).parquet(staged)
     written = merged.where("_from_batch = 1").select(names)
     merged = merged.select(names)
 

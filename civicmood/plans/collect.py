@@ -97,10 +97,12 @@ def ingest_comments(raw_comments: DataFrame, accepted: DataFrame, lexicon: DataF
     The top-N comes before the semi join to accepted posts: it keeps whole
     groups or none, so the result is the same, and its window keeps at most
     ``n`` rows per post in each task before the shuffle. The semi join and
-    the scorer then reuse that (run_id, post_id) partitioning.
+    the scorer then reuse that (run_id, post_id) partitioning. A comment
+    listed twice in one run keeps its latest fetch, so (run_id, comment_id)
+    is unique.
     """
     top = ingest.top_comments_per_post(ingest.gate_comment_length(raw_comments, min_length), n)
-    kept = ingest.comments_for_posts(top, accepted)
+    kept = ingest.newest_fetch_per_comment(ingest.comments_for_posts(top, accepted))
     normalized = ingest.normalize_comments(kept, base_url, keep=("position",))
     valid, rejected = ingest.split_comment_rejects(normalized)
     valid = _scorer_input(valid)

@@ -131,8 +131,10 @@ distinct_comments AS (SELECT DISTINCT ON (run_id, post_id, position) * FROM gate
 top_comments AS (SELECT * EXCLUDE (r) FROM (
   SELECT *, row_number() OVER (PARTITION BY run_id, post_id ORDER BY coalesce(score, 0) DESC, position) AS r
   FROM distinct_comments) WHERE r <= {DEFAULT_COMMENTS_PER_POST}),
-kept AS (SELECT t.* FROM top_comments t
-         WHERE EXISTS (SELECT 1 FROM accepted a WHERE a.run_id = t.run_id AND a.post_id = t.post_id))"""
+kept AS (SELECT * EXCLUDE (k) FROM (
+  SELECT t.*, row_number() OVER (PARTITION BY run_id, post_id, id ORDER BY fetched_at DESC NULLS LAST, position) AS k
+  FROM top_comments t
+  WHERE EXISTS (SELECT 1 FROM accepted a WHERE a.run_id = t.run_id AND a.post_id = t.post_id)) WHERE k = 1)"""
 
 
 CAP_LISTINGS_SQL = f"SELECT * FROM raw_listings WHERE position <= {CAP}"

@@ -79,62 +79,74 @@ def _is_upper(c: Column) -> Column:
     return (F.upper(c) == c) & (F.lower(c) != c)
 
 
-def _strip_punctuation(t: Column) -> Column:
-    """Strip ASCII punctuation at both ends unless two or fewer characters would remain.
+# A token loses its leading and trailing ASCII punctuation when at least three
+# characters remain, else it stays whole (this keeps ':)' and '<3'). Applied to
+# the whole space-separated text at once: the core must start and end with a
+# non-punctuation character and be three or more characters long.
+STRIP_PUNCTUATION = r"(?<=^| )\p{Punct}*+([^ \p{Punct}][^ ]+?[^ \p{Punct}])\p{Punct}*+(?= |$)"
+# An all-caps token: an upper-case letter and no lower-case or title-case one.
+ALL_CAPS_TOKEN = r"(?<=^| )[^ \p{Ll}\p{Lt}]*\p{Lu}[^ \p{Ll}\p{Lt}]*(?= |$)"
+
+
+def _in_list(col: str, words) -> Column:
+    quoted = ", ".join("'" + w.replace("'", "''") + "'" for w in words)
+    return F.expr(f"`{col}` IN ({quoted})")
 
-    This keeps emoticons such as ':)' and '<3' whole.
-    """
-    stripped = F.regexp_replace(t, r"^\p{Punct}+|\p{Punct}+$", "")
-    return F.when(F.length(stripped) <= 2, t).otherwise(stripped)
 
+def _booster(col: str, rules: ScoringRules) -> Column:
+    """The degree-word step of a word, NULL if it is not a degree word (hash-set lookups)."""
+    return (F.when(_in_list(col, rules.boosters_up), F.lit(rules.booster_step))
+            .when(_in_list(col, rules.boosters_down), F.lit(-rules.booster_step)))
 
-def _booster_map(rules: ScoringRules) -> Column:
-    pairs = []
-    for word in rules.boosters_up:
-        pairs += [F.lit(word), F.lit(rules.booster_step)]
-    for word in rules.boosters_down:
-        pairs += [F.lit(word), F.lit(-rules.booster_step)]
-    return F.create_map(*pairs)
+
+def _shifted(arr: str, k: int) -> Column:
+    """Element i is ``arr[i - k]``; the first k are NULL."""
+    n = F.size(arr)
+    return F.concat(F.array_repeat(F.lit(None).cast("string"), k), F.slice(arr, 1, F.greatest(n - k, F.lit(0))))
 
 
 def tokenize_for_scoring(df: DataFrame, text_col: str) -> DataFrame:
-    """Adds the per-text columns the rules need: words, counts, capitals, "but", punctuation."""
+    """Adds the per-text columns the rules need: words, counts, capitals, "but", punctuation.
+
+    Every step is a whole-text expression that stays in generated code.
+    """
     text = F.col(text_col)
-    collapsed = F.trim(F.regexp_replace(text, WS_RUN, " "))
-    raw_tokens = F.when(collapsed.isNull() | (collapsed == ""), F.array().cast("array<string>")) \
-        .otherwise(F.split(collapsed, " "))
-    return (df
-            .withColumn("_words", F.transform(raw_tokens, _strip_punctuation))
-            .withColumn("_lower", F.transform("_words", F.lower))
-            .withColumn("_n", F.size("_words"))
-            .withColumn("_caps", F.size(F.filter("_words", _is_upper)))
-            .withColumn("_cap_diff", (F.col("_caps") > 0) & (F.col("_caps") < F.col("_n")))
-            .withColumn("_but", F.array_position("_lower", "but") - 1)
-            .withColumn("_excl", F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(0)))
-            .withColumn("_qm", F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit(""))), F.lit(0))))
+    stripped = F.regexp_replace(F.trim(F.regexp_replace(text, WS_RUN, " ")), STRIP_PUNCTUATION, "$1")
+    empty = F.array().cast("array<string>")
+    st = F.col("_stripped")
+    out = df.withColumn("_stripped", stripped).withColumns({
+        "_words": F.when(st.isNull() | (st == ""), empty).otherwise(F.split(st, " ")),
+        "_lower": F.when(st.isNull() | (st == ""), empty).otherwise(F.split(F.lower(st), " ")),
+        "_caps": F.coalesce(F.size(F.regexp_extract_all(st, F.lit(ALL_CAPS_TOKEN), 0)), F.lit(0)),
+        "_excl": F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(0)),
+        "_qm": F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit(""))), F.lit(0)),
+    })
+    out = out.withColumns({
+        "_n": F.size("_words"),
+        "_but": F.array_position("_lower", "but") - 1,
+    })
+    return out.withColumn("_cap_diff", (F.col("_caps") > 0) & (F.col("_caps") < F.col("_n"))).drop("_stripped")
 
 
 def _token_contexts() -> Column:
-    def ctx(w, i):
-        lw = F.col("_lower")
-        words = F.col("_words")
-        return F.struct(i.alias("pos"), w.alias("raw"), F.get(lw, i).alias("w"),
-                        F.get(lw, i - 1).alias("p1"), F.get(lw, i - 2).alias("p2"),
-                        F.get(lw, i - 3).alias("p3"), F.get(words, i - 1).alias("r1"),
-                        F.get(words, i - 2).alias("r2"), F.get(words, i - 3).alias("r3"),
-                        F.get(lw, i + 1).alias("n1"))
-    return F.transform("_words", ctx)
+    """Each token with the three words before it and the one after it."""
+    nxt = F.concat(F.slice("_lower", 2, F.greatest(F.size("_lower") - 1, F.lit(0))),
+                   F.array(F.lit(None).cast("string")))
+    return F.arrays_zip(F.col("_words").alias("raw"), F.col("_lower").alias("w"),
+                        _shifted("_lower", 1).alias("p1"), _shifted("_lower", 2).alias("p2"),
+                        _shifted("_lower", 3).alias("p3"), _shifted("_words", 1).alias("r1"),
+                        _shifted("_words", 2).alias("r2"), _shifted("_words", 3).alias("r3"),
+                        nxt.alias("n1"))
 
 
-def _negated(word: Column, rules: ScoringRules) -> Column:
-    return F.coalesce(word.isin(list(rules.negations)) | word.contains("n't"), F.lit(False))
+def _negated(word: str, rules: ScoringRules) -> Column:
+    return F.coalesce(_in_list(word, rules.negations) | F.col(word).contains("n't"), F.lit(False))
 
 
 def _rule_valences(hits: DataFrame, rules: ScoringRules) -> DataFrame:
     """Apply the word-level rules to lexicon hits; adds the final ``_v``."""
     n = rules.negation_scalar
     c = rules.caps_step
-    boosters = _booster_map(rules)
     p1, p2, p3 = F.col("p1"), F.col("p2"), F.col("p3")
     val = F.col("valence")
 
@@ -146,11 +158,12 @@ def _rule_valences(hits: DataFrame, rules: ScoringRules) -> DataFrame:
                F.when(v > 0, v + c).otherwise(v - c)).otherwise(v)
     hits = hits.withColumn("_v", v)
 
-    prev = [(p1, F.col("r1"), F.col("p1_in")), (p2, F.col("r2"), F.col("p2_in")),
-            (p3, F.col("r3"), F.col("p3_in"))]
-    for k, (p, r, p_in) in enumerate(prev):
+    prev = [("p1", F.col("r1"), F.col("p1_in")), ("p2", F.col("r2"), F.col("p2_in")),
+            ("p3", F.col("r3"), F.col("p3_in"))]
+    for k, (p_name, r, p_in) in enumerate(prev):
+        p = F.col(p_name)
         cur = F.col("_v")
-        b = F.try_element_at(boosters, p)
+        b = _booster(p_name, rules)
         scalar = F.when(b.isNull(), F.lit(0.0)).otherwise(
             F.when(cur < 0, -b).otherwise(b)
             + F.when(_is_upper(r) & F.col("_cap_diff"), F.when(cur > 0, F.lit(c)).otherwise(F.lit(-c)))
@@ -159,15 +172,15 @@ def _rule_valences(hits: DataFrame, rules: ScoringRules) -> DataFrame:
             scalar = scalar * rules.distance_damping[k]
         nv = cur + scalar
         if k == 0:
-            nv = F.when(_negated(p1, rules), nv * n).otherwise(nv)
+            nv = F.when(_negated("p1", rules), nv * n).otherwise(nv)
         elif k == 1:
             nv = (F.when((p2 == "never") & p1.isin("so", "this"), nv * rules.never_so)
                   .when((p2 == "without") & (p1 == "doubt"), nv)
-                  .when(_negated(p2, rules), nv * n).otherwise(nv))
+                  .when(_negated("p2", rules), nv * n).otherwise(nv))
         else:
             nv = (F.when(((p3 == "never") & p2.isin("so", "this")) | p1.isin("so", "this"), nv * rules.never_so)
                   .when((p3 == "without") & ((p2 == "doubt") | (p1 == "doubt")), nv)
-                  .when(_negated(p3, rules), nv * n).otherwise(nv))
+                  .when(_negated("p3", rules), nv * n).otherwise(nv))
         hits = hits.withColumn("_v", F.when(p.isNotNull() & ~p_in, nv).otherwise(cur))
 
     cur = F.col("_v")
@@ -196,10 +209,11 @@ def score_text(df: DataFrame, text_col: str, key: list[str], lexicon: DataFrame,
     checked = broadcast_if_small(lexicon.select("term", "valence"))
     lex = checked.select(F.col("term").alias("w"), "valence")
 
-    tokens = prepared.select(*key, "_cap_diff", "_but", F.explode(_token_contexts()).alias("t")) \
-        .select(*key, "_cap_diff", "_but", "t.*")
+    tokens = prepared.select(*key, "_cap_diff", "_but", F.posexplode(_token_contexts()).alias("pos", "t")) \
+        .select(*key, "_cap_diff", "_but", "pos", "t.*")
     degree_words = list(rules.boosters_up) + list(rules.boosters_down)
-    tokens = tokens.where(~F.col("w").isin(degree_words) & ~((F.col("w") == "kind") & F.coalesce(F.col("n1") == "of", F.lit(False))))
+    kind_of = (F.col("w") == "kind") & F.coalesce(F.col("n1") == "of", F.lit(False))
+    tokens = tokens.where(F.col("w").isNotNull() & ~_in_list("w", degree_words) & ~kind_of)
     hits = tokens.join(lex, "w")
     for col_name in ("p1", "p2", "p3", "n1"):
         flag = checked.select(F.col("term").alias(col_name), F.lit(True).alias(col_name + "_in"))

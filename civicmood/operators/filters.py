@@ -98,6 +98,38 @@ def _post_tests(spec: FilterSpec, conditional: bool) -> list[Column]:
     return tests
 
 
+def filter_communities(df: DataFrame, subreddits) -> DataFrame:
+    """Rows of the listed communities; None or an empty list means no filter."""
+    return df.where(F.col("subreddit").isin(list(subreddits))) if subreddits else df
+
+
+def filter_thresholds(posts: DataFrame, min_score: int = 0, min_comments: int = 0) -> DataFrame:
+    """Score and comment count at least the bounds (inclusive, NULL as 0)."""
+    return posts.where(_at_least("score", min_score) & _at_least("num_comments", min_comments))
+
+
+def filter_keyword(df: DataFrame, pattern: str, column: str = "full_text") -> DataFrame:
+    """Rows whose ``column`` contains a case-insensitive match; blank means no filter."""
+    p = (pattern or "").strip()
+    return df.where(unicode_keyword_match(F.col(column), p)) if p else df
+
+
+def filter_sentiment(posts: DataFrame, labels=None, buckets=None) -> DataFrame:
+    """Label and (backfilled) bucket must be listed; None means all, empty means none."""
+    df = backfill_bucket(posts)
+    tests = []
+    if labels is not None:
+        tests.append(_member("sentiment", labels))
+    if buckets is not None:
+        tests.append(_member("sentiment_bucket", buckets))
+    return df.where(_all(tests))
+
+
+def filter_source(posts: DataFrame, sources=None) -> DataFrame:
+    """Listed sources; empty means all; None means every non-NULL source present."""
+    return posts.where(_source_test(posts, FilterSpec(sources=None if sources is None else tuple(sources))))
+
+
 def _all(tests: list[Column]) -> Column:
     out = F.lit(True)
     for t in tests:
@@ -147,8 +179,7 @@ def search_posts(posts: DataFrame, pattern: str) -> DataFrame:
     The pattern is a Java regular expression, stripped of surrounding white
     space; blank returns every row.
     """
-    p = (pattern or "").strip()
-    return posts.where(unicode_keyword_match(F.col("full_text"), p)) if p else posts
+    return filter_keyword(posts, pattern, "full_text")
 
 
 def filter_coverage(posts: DataFrame, cities: DataFrame, spec: FilterSpec) -> DataFrame:

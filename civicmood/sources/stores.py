@@ -57,3 +57,24 @@ def as_current(store: DataFrame, target: StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return store.select(cols)
+
+
+# Values for fields a batch does not carry at all (not for NULL values).
+SENTIMENT_DEFAULTS = {"positive": 0.0, "neutral": 0.0, "negative": 0.0, "compound": 0.0,
+                      "sentiment": "Neutral", "sentiment_bucket": "Neutral", "text_length": 0}
+POST_DEFAULTS = {"text": ""}
+COMMENT_DEFAULTS = {"author": "[deleted]", "body": "", "permalink": "", "score": 0, "depth": 0}
+
+
+def apply_defaults(df: DataFrame, kind: str) -> DataFrame:
+    """Adds absent columns with their defaults; columns present keep their NULLs.
+
+    ``kind`` is "posts" or "comments". Unscored rows thus read as neutral 0,
+    unlike a blank text scored by the analyzer (neutral 1).
+    """
+    defaults = dict(SENTIMENT_DEFAULTS)
+    defaults.update(POST_DEFAULTS if kind == "posts" else COMMENT_DEFAULTS)
+    target = POSTS if kind == "posts" else COMMENTS
+    types = {f.name: f.dataType for f in target.fields}
+    missing = {k: F.lit(v).cast(types[k]) for k, v in defaults.items() if k not in df.columns}
+    return df.withColumns(missing) if missing else df

@@ -206,3 +206,23 @@ def test_global_rank_matches_row_number(spark):
 def test_table_stats_empty(spark):
     r = tables.table_stats(spark.createDataFrame([], POST_STORE), spark.createDataFrame([], COMMENT_STORE)).first()
     assert (r.total_posts, r.total_comments, r.earliest_post, r.subreddit_count) == (0, 0, None, 0)
+
+
+def test_apply_defaults_fills_only_absent_fields(spark):
+    from civicmood.sources.stores import apply_defaults
+    df = spark.createDataFrame([("c1", None)], "comment_id string, body string")
+    r = apply_defaults(df, "comments").first()
+    assert r.body is None and r.author == "[deleted]" and r.neutral == 0.0 and r.sentiment == "Neutral"
+
+
+def test_single_filters(spark):
+    df = spark.createDataFrame([post("a", score=-1, source=None, bucket=None), post("b", score=None, source="new"),
+                                post("c", sub="x", sentiment="Negative", bucket="Very Negative", source="top")],
+                               POST_STORE)
+    assert filters.filter_communities(df, []).count() == 3
+    assert filters.filter_communities(df, ["x"]).count() == 1
+    assert sorted(r.post_id for r in filters.filter_thresholds(df).collect()) == ["b", "c"]
+    assert filters.filter_sentiment(df, labels=[]).count() == 0
+    assert filters.filter_sentiment(df, buckets=["Positive"]).count() == 2
+    assert filters.filter_source(df).count() == 2 and filters.filter_source(df, []).count() == 3
+    assert filters.filter_keyword(df, "  TITLE ").count() == 3

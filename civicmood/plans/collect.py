@@ -51,10 +51,11 @@ class Ingested:
 
 
 def _scorer_input(df: DataFrame) -> DataFrame:
-    # The scorer reads its input twice (texts and the rows they join back to).
-    # Persisting keeps the upstream shuffle (dedup or top-N) from running twice;
-    # the cached rows keep their key partitioning, so the join back does not
-    # shuffle. Lost blocks are recomputed from lineage.
+    # The normalized rows feed the scorer twice (texts, and the rows they join
+    # back to), the reject split and the report. Persisting keeps the upstream
+    # shuffle (dedup or top-N) from running more than once; the cached rows
+    # keep their key partitioning, so the scorer's join back does not shuffle.
+    # Lost blocks are recomputed from lineage.
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -71,8 +72,9 @@ def accepted_posts(raw_listings: DataFrame, limit: int = ingest.DEFAULT_LIMIT,
     no_id = ingest.normalize_posts(capped.where(~F.coalesce(has_id, F.lit(False))), base_url) \
         .withColumn("reason", F.lit("post_id"))
     fetched = ingest.gate_post_length(ingest.dedup_listings(capped.where(has_id)), min_length)
-    valid, no_title = ingest.split_post_rejects(ingest.normalize_posts(fetched, base_url))
-    return Ingested(valid, no_id.unionByName(no_title), fetched)
+    normalized = _scorer_input(ingest.normalize_posts(fetched, base_url))
+    valid, no_title = ingest.split_post_rejects(normalized)
+    return Ingested(valid, no_id.unionByName(no_title), normalized, [normalized])
 
 
 def ingest_posts(raw_listings: DataFrame, lexicon: DataFrame, limit: int = ingest.DEFAULT_LIMIT,
@@ -83,10 +85,9 @@ def ingest_posts(raw_listings: DataFrame, lexicon: DataFrame, limit: int = inges
     The scorer is keyed like the dedup window, so it adds no shuffle of texts.
     """
     acc = accepted_posts(raw_listings, limit, min_length, base_url)
-    valid = _scorer_input(acc.rows)
-    scored = analyze_sentiment(valid, "full_text", ["run_id", "subreddit", "post_id"], lexicon)
+    scored = analyze_sentiment(acc.rows, "full_text", ["run_id", "subreddit", "post_id"], lexicon)
     scored = scored.withColumn("created_date", F.to_date("created_utc"))
-    return Ingested(scored, acc.rejected, acc.fetched, [valid])
+    return Ingested(scored, acc.rejected, acc.fetched, acc.cached)
 
 
 def ingest_comments(raw_comments: DataFrame, accepted: DataFrame, lexicon: DataFrame,
@@ -103,12 +104,11 @@ def ingest_comments(raw_comments: DataFrame, accepted: DataFrame, lexicon: DataF
     """
     top = ingest.top_comments_per_post(ingest.gate_comment_length(raw_comments, min_length), n)
     kept = ingest.newest_fetch_per_comment(ingest.comments_for_posts(top, accepted))
-    normalized = ingest.normalize_comments(kept, base_url, keep=("position",))
+    normalized = _scorer_input(ingest.normalize_comments(kept, base_url, keep=("position",)))
     valid, rejected = ingest.split_comment_rejects(normalized)
-    valid = _scorer_input(valid)
     scored = analyze_sentiment(valid, "body", ["run_id", "post_id", "position"], lexicon).drop("position")
     scored = scored.withColumn("created_date", F.to_date("created_utc"))
-    return Ingested(scored, rejected.drop("position"), cached=[valid])
+    return Ingested(scored, rejected.drop("position"), cached=[normalized])
 
 
 def only_communities(df: DataFrame, communities: DataFrame) -> DataFrame:
@@ -136,16 +136,17 @@ def collect(spark: SparkSession, raw_listings: DataFrame, raw_comments: DataFram
     comment_params = {k: params[k] for k in ("n", "min_length", "base_url") if k in params}
     posts = ingest_posts(only_communities(raw_listings, communities), lexicon, **post_params)
     posts.rows = stage(spark, posts.rows, "posts-batch")
+    fetched = stage(spark, posts.fetched.select("subreddit"), "posts-fetched")
+    posts.rejected.write.mode("append").parquet(quarantine_path + "/kind=posts")
     posts.release()
     comments = ingest_comments(only_communities(raw_comments, communities), posts.rows, lexicon, **comment_params)
     comments.rows = stage(spark, comments.rows, "comments-batch")
+    comments.rejected.write.mode("append").parquet(quarantine_path + "/kind=comments")
     comments.release()
 
-    posts.rejected.write.mode("append").parquet(quarantine_path + "/kind=posts")
-    comments.rejected.write.mode("append").parquet(quarantine_path + "/kind=comments")
     stored_posts = persist_merge(spark, posts_path, posts.rows, "post_id", POSTS, written_at)
     stored_comments = persist_merge(spark, comments_path, comments.rows, "comment_id", COMMENTS, written_at)
-    report = collection_report(communities, posts.fetched, stored_posts, stored_comments)
+    report = collection_report(communities, fetched, stored_posts, stored_comments)
     return Collected(spark.read.schema(POSTS).parquet(posts_path),
                      spark.read.schema(COMMENTS).parquet(comments_path), report)
 

@@ -148,29 +148,26 @@ def _quarantine(spark, rejected: DataFrame, name: str) -> None:
     rejected.write.parquet(new_output_dir(spark, name + "-rejected"))
 
 
-def _staged(spark, out, name):
-    rows = collecting.stage(spark, out.rows, name)
+def _ingested_posts(spark, data_dir):
+    out = collecting.ingest_posts(raw_listings(spark, data_dir), lexicon(spark, data_dir))
+    rows = collecting.stage(spark, out.rows, "posts-batch")
+    _quarantine(spark, out.rejected, "posts")
     out.release()
     return rows
 
 
 def ingest_posts_job(spark, data_dir):
     """Scored post rows, one per accepted post per run; rejected rows quarantined."""
-    out = collecting.ingest_posts(raw_listings(spark, data_dir), lexicon(spark, data_dir))
-    _quarantine(spark, out.rejected, "posts")
-    return _staged(spark, out, "posts-batch")
-
-
-def _ingested_posts(spark, data_dir):
-    out = collecting.ingest_posts(raw_listings(spark, data_dir), lexicon(spark, data_dir))
-    return _staged(spark, out, "posts-batch"), out.rejected
+    return _ingested_posts(spark, data_dir)
 
 
 def _ingested_comments(spark, data_dir):
-    posts, _ = _ingested_posts(spark, data_dir)
+    posts = _ingested_posts(spark, data_dir)
     out = collecting.ingest_comments(raw_comments(spark, data_dir), posts, lexicon(spark, data_dir))
+    rows = collecting.stage(spark, out.rows, "comments-batch")
     _quarantine(spark, out.rejected, "comments")
-    return _staged(spark, out, "comments-batch")
+    out.release()
+    return rows
 
 
 def ingest_comments_job(spark, data_dir):
@@ -187,7 +184,7 @@ def _new_table(spark, store: DataFrame, target, name: str) -> str:
 def upsert_posts_job(spark, data_dir):
     """post_store merged with every run's scored posts; the merged table as written."""
     path = _new_table(spark, post_store(spark, data_dir), POSTS, "posts")
-    batch, _ = _ingested_posts(spark, data_dir)
+    batch = _ingested_posts(spark, data_dir)
     tables.persist_merge(spark, path, batch, "post_id", POSTS, WRITTEN_AT)
     return spark.read.schema(POSTS).parquet(path).select(POST_COLUMNS)
 

@@ -73,7 +73,7 @@ def _table(spark, store, target, key):
 
 def test_merge_is_idempotent_and_empty_batch_changes_nothing(spark, d):
     path = _table(spark, jobs.post_store(spark, d), POSTS, "post_id")
-    batch, _ = jobs._ingested_posts(spark, d)
+    batch = jobs._ingested_posts(spark, d)
     tables.persist_merge(spark, path, batch, "post_id", POSTS, WRITTEN)
     once = spark.read.schema(POSTS).parquet(path).select(POST_COLUMNS).collect()
     tables.persist_merge(spark, path, batch, "post_id", POSTS, WRITTEN)
@@ -88,7 +88,7 @@ def test_merge_is_idempotent_and_empty_batch_changes_nothing(spark, d):
 
 def test_newest_version_wins_and_replay_of_older_run_is_ignored(spark, d):
     path = _table(spark, jobs.post_store(spark, d).limit(0), POSTS, "post_id")
-    batch, _ = jobs._ingested_posts(spark, d)
+    batch = jobs._ingested_posts(spark, d)
     newest = batch.groupBy("post_id").agg(F.max("fetched_at").alias("fetched_at"))
     runs = sorted(r.run_id for r in batch.select("run_id").distinct().collect())
     for run in reversed(runs):

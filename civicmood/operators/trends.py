@@ -114,11 +114,13 @@ def engagement_histogram(posts: DataFrame, bins: int = DEFAULT_BINS,
     bins use integer arithmetic, and all rows fall in bin 0 when lo = hi.
     """
     e = engagement(posts, comment_weight).select("engagement")
-    bounds = e.agg(F.min("engagement").alias("lo"), F.max("engagement").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    # Counted per distinct engagement value first (partial aggregation), so
+    # the bins and the bounds are computed over that small set.
+    per_value = e.groupBy("engagement").agg(F.count(F.lit(1)).alias("n"))
+    bounds = per_value.select(F.struct(F.min("engagement").alias("lo"), F.max("engagement").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = hi - lo
     b = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.lit(bins - 1), F.floor((F.col("engagement") - lo) * bins / width.cast("double"))))
-    return e.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count")) \
-        .select("bin", "count", lo.cast("long").alias("lo"), hi.cast("long").alias("hi"))
+    binned = per_value.withColumns({"bin": b.cast("int"), "lo": lo.cast("long"), "hi": hi.cast("long")})
+    return binned.groupBy("bin", "lo", "hi").agg(F.sum("n").alias("count")).select("bin", "count", "lo", "hi")

@@ -181,6 +181,11 @@ def _new_table(spark, store: DataFrame, target, name: str) -> str:
     return path
 
 
+def batch_city_summary_job(spark, data_dir):
+    """The collector's summary of each run's freshly scored posts, per run and community."""
+    return summaries.batch_summary(_ingested_posts(spark, data_dir), by=("run_id", "subreddit"))
+
+
 def upsert_posts_job(spark, data_dir):
     """post_store merged with every run's scored posts; the merged table as written."""
     path = _new_table(spark, post_store(spark, data_dir), POSTS, "posts")

@@ -170,3 +170,12 @@ def test_load_stream_has_the_same_rows(spark, d):
     q.awaitTermination()
     out = spark.read.schema(stream.schema).parquet(root + "/out")
     assert out.exceptAll(jobs.raw_listings(spark, d)).count() == 0 and out.count() == jobs.raw_listings(spark, d).count()
+
+
+def test_batch_city_summary_adds_up(spark, d):
+    out = jobs.batch_city_summary_job(spark, d).collect()
+    batch = jobs._ingested_posts(spark, d)
+    assert sum(r.total_posts for r in out) == batch.count()
+    for r in out:
+        assert r.positive_count + r.neutral_count + r.negative_count == r.total_posts
+        assert -1 <= r.avg_compound_score <= 1

@@ -216,9 +216,9 @@ def score_text(df: DataFrame, text_col: str, key: list[str], lexicon: DataFrame,
     tokens = tokens.where(F.col("w").isNotNull() & ~_in_list("w", degree_words) & ~kind_of)
     hits = tokens.join(lex, "w")
     for col_name in ("p1", "p2", "p3", "n1"):
-        flag = checked.select(F.col("term").alias(col_name), F.lit(True).alias(col_name + "_in"))
-        hits = hits.join(flag, col_name, "left") \
-            .withColumn(col_name + "_in", F.coalesce(F.col(col_name + "_in"), F.lit(False)))
+        flag = checked.select(F.col("term").alias(col_name), F.lit(True).alias(col_name + "_found"))
+        hits = hits.join(flag, col_name, "left")
+    hits = hits.withColumns({c + "_in": F.coalesce(F.col(c + "_found"), F.lit(False)) for c in ("p1", "p2", "p3", "n1")})
     hits = _rule_valences(hits, rules)
 
     per_text = hits.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("pos", "_v"))).alias("_vs"))
@@ -243,13 +243,14 @@ def score_text(df: DataFrame, text_col: str, key: list[str], lexicon: DataFrame,
     neu = (F.col("_n") - F.coalesce(F.col("_polar"), F.lit(0))).cast("double")
     ps2 = F.when(ps > F.abs(ns), ps + punct).otherwise(ps)
     ns2 = F.when(ps < F.abs(ns), ns - punct).otherwise(ns)
-    out = out.withColumn("_ps", ps2).withColumn("_ns", ns2).withColumn("_neu", neu) \
-        .withColumn("_total", F.col("_ps") + F.abs(F.col("_ns")) + F.col("_neu"))
+    out = out.withColumns({"_ps": ps2, "_ns": ns2, "_neu": neu, "_compound": compound})
+    out = out.withColumn("_total", F.col("_ps") + F.abs(F.col("_ns")) + F.col("_neu"))
     has = F.col("_n") > 0
-    out = out.withColumn("pos", F.when(has, python_round(F.abs(F.col("_ps") / F.col("_total")), 3)).otherwise(0.0)) \
-        .withColumn("neu", F.when(has, python_round(F.abs(F.col("_neu") / F.col("_total")), 3)).otherwise(0.0)) \
-        .withColumn("neg", F.when(has, python_round(F.abs(F.col("_ns") / F.col("_total")), 3)).otherwise(0.0)) \
-        .withColumn("compound", F.when(has, python_round(compound, 4)).otherwise(0.0))
+    out = out.withColumns({
+        "pos": F.when(has, python_round(F.abs(F.col("_ps") / F.col("_total")), 3)).otherwise(0.0),
+        "neu": F.when(has, python_round(F.abs(F.col("_neu") / F.col("_total")), 3)).otherwise(0.0),
+        "neg": F.when(has, python_round(F.abs(F.col("_ns") / F.col("_total")), 3)).otherwise(0.0),
+        "compound": F.when(has, python_round(F.col("_compound"), 4)).otherwise(0.0)})
     helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
     return out.drop(*helper)
 

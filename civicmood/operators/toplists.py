@@ -55,7 +55,11 @@ def most_negative_comments(comments: DataFrame, k: int = DEFAULT_K) -> DataFrame
     The body is cut to 180 characters, newlines become spaces, and '…' follows.
     """
     cand = comments.where(F.col("compound").isNotNull())
-    top = top_k(cand, [F.col("compound").asc(), *_newest_then_id("comment_id")], k)
+    return comment_previews(top_k(cand, [F.col("compound").asc(), *_newest_then_id("comment_id")], k))
+
+
+def comment_previews(top: DataFrame) -> DataFrame:
+    """Preview rows for comments: body cut to 180 characters, newlines as spaces, then '…'."""
     body = F.substring(F.coalesce("body", F.lit("")), 1, COMMENT_PREVIEW)
     return top.select("rank", "comment_id", "compound",
                       F.concat(F.translate(body, "\n", " "), F.lit("…")).alias("preview"), "permalink")

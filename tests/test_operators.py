@@ -226,3 +226,10 @@ def test_single_filters(spark):
     assert filters.filter_sentiment(df, buckets=["Positive"]).count() == 2
     assert filters.filter_source(df).count() == 2 and filters.filter_source(df, []).count() == 3
     assert filters.filter_keyword(df, "  TITLE ").count() == 3
+
+
+def test_resolve_cities(spark):
+    cities = spark.createDataFrame([("New York", "nyc")], "city string, subreddit string")
+    names = spark.createDataFrame([("New York",), ("Lake Orrin",)], "city string")
+    got = {r.city: r.subreddit for r in filters.resolve_cities(names, cities).collect()}
+    assert got == {"New York": "nyc", "Lake Orrin": "lake orrin"}

@@ -25,7 +25,8 @@ def _reader(spark: SparkSession, schema: StructType, fmt: str, stream: bool, opt
         opts["timestampFormat"] = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
     if fmt == "csv":
         # Header names must match the declared columns; bodies may span lines.
-        opts.update(header="true", enforceSchema="false", multiLine="true", escape='"')
+        opts.update(header="true", enforceSchema="false", multiLine="true", escape='"',
+                    ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     opts.update(options or {})
     return reader.options(**opts)
 

@@ -179,3 +179,14 @@ def test_batch_city_summary_adds_up(spark, d):
     for r in out:
         assert r.positive_count + r.neutral_count + r.negative_count == r.total_posts
         assert -1 <= r.avg_compound_score <= 1
+
+
+def test_csv_round_trip_keeps_bodies_and_nulls(spark, d):
+    root = _scratch()
+    good = jobs.raw_comments(spark, d)
+    good.write.option("header", True).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(root + "/csv")
+    back = files.load_comments(spark, root + "/csv", "csv")
+    assert back.schema == good.schema
+    assert back.exceptAll(good).count() == 0 and good.exceptAll(back).count() == 0

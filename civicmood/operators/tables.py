@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from civicmood.operators.common import global_rank, newest_first, timestamp_literal, top_k
+from civicmood.operators.common import broadcast_if_small, global_rank, newest_first, timestamp_literal, top_k
 from civicmood.schemas import COMMENTS, POSTS
 from civicmood.session import checkpoint_root
 
@@ -117,9 +117,16 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
     stamped = spark.read.schema(target).parquet(staged_batch)
 
     current = spark.read.schema(target).parquet(path)
-    old_dates = current.join(stamped.select(key), key, "left_semi").select("created_date")
+    # Dates of the batch and the current dates of its keys (a key's date moves
+    # only when its time was unknown before). The key probe reads two columns
+    # and broadcasts the batch keys when they are few enough.
+    old_dates = current.select(key, "created_date") \
+        .join(broadcast_if_small(stamped.select(key).distinct()), key, "left_semi").select("created_date")
     dates = stamped.select("created_date").union(old_dates).distinct()
-    touched = current.join(dates, current["created_date"].eqNullSafe(dates["created_date"]), "left_semi")
+    # A list of calendar dates, bounded by the days a batch spans: as a
+    # literal filter it prunes the table's partitions at planning time.
+    touched_dates = [r[0] for r in dates.collect()]
+    touched = current.where(_date_filter(touched_dates))
 
     merged = merge_keyed(touched, stamped, key, target, written_at, keep_origin=True)
     staged = _staging_dir(spark, "merged")
@@ -128,9 +135,8 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
     written = merged.where("_from_batch = 1").select(names)
     merged = merged.select(names)
 
-    stale = dates.join(merged.select("created_date").distinct(),
-                       dates["created_date"].eqNullSafe(merged["created_date"]), "left_anti")
-    if stale.isEmpty():
+    kept_dates = {r[0] for r in merged.select("created_date").distinct().collect()}
+    if set(touched_dates) <= kept_dates:
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("created_date").parquet(path)
     else:
@@ -141,6 +147,12 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
     return written
 
 
+def _date_filter(dates: list):
+    known = [d for d in dates if d is not None]
+    cond = F.col("created_date").isin(known) if known else F.lit(False)
+    return cond | F.col("created_date").isNull() if None in dates else cond
+
+
 def scan_newest(df: DataFrame, key: str, limit: int | None = None) -> DataFrame:
     """Rows newest first with ``rank``; ``limit`` None or 0 means every row.
 

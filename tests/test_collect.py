@@ -148,6 +148,7 @@ def test_stream_equals_batch_and_survives_restart_and_replay(spark, d):
 
 def test_load_enforces_declared_schema(spark, d):
     root = _scratch()
+    # Deliberately corrupted copy for the test: run ids stored as text.
     bad = jobs.raw_listings(spark, d).withColumn("run_id", F.concat(F.lit("r"), F.col("run_id").cast("string")))
     bad.write.parquet(root + "/bad")
     with pytest.raises(Exception):

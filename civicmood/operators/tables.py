@@ -100,11 +100,12 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, target: StructType,
-                  written_at) -> DataFrame:
+                  written_at, batch_is_staged: bool = False) -> DataFrame:
     """Merge ``batch`` into the table at ``path``; returns the batch rows written.
 
     The returned rows are read from the staged merge, so counting them runs
-    no part of the merge again.
+    no part of the merge again. ``batch_is_staged`` says the batch is already
+    a written table, so it is not staged again.
 
     Only dates that hold a row of the batch, or the current row of one of its
     keys, are read and rewritten. If a date would end up empty (a row moved to
@@ -112,9 +113,10 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
     """
     names = [f.name for f in target.fields]
     stamped = stamp_batch(batch, target, written_at)
-    staged_batch = _staging_dir(spark, "batch")
-    stamped.write.parquet(staged_batch)
-    stamped = spark.read.schema(target).parquet(staged_batch)
+    if not batch_is_staged:
+        staged_batch = _staging_dir(spark, "batch")
+        stamped.write.parquet(staged_batch)
+        stamped = spark.read.schema(target).parquet(staged_batch)
 
     current = spark.read.schema(target).parquet(path)
     # Dates of the batch and the current dates of its keys (a key's date moves

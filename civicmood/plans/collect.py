@@ -144,8 +144,9 @@ def collect(spark: SparkSession, raw_listings: DataFrame, raw_comments: DataFram
     comments.rejected.write.mode("append").parquet(quarantine_path + "/kind=comments")
     comments.release()
 
-    stored_posts = persist_merge(spark, posts_path, posts.rows, "post_id", POSTS, written_at)
-    stored_comments = persist_merge(spark, comments_path, comments.rows, "comment_id", COMMENTS, written_at)
+    stored_posts = persist_merge(spark, posts_path, posts.rows, "post_id", POSTS, written_at, batch_is_staged=True)
+    stored_comments = persist_merge(spark, comments_path, comments.rows, "comment_id", COMMENTS, written_at,
+                                    batch_is_staged=True)
     report = collection_report(communities, fetched, stored_posts, stored_comments)
     return Collected(spark.read.schema(POSTS).parquet(posts_path),
                      spark.read.schema(COMMENTS).parquet(comments_path), report)

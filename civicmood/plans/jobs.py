@@ -24,6 +24,7 @@ from civicmood.schemas import (CITIES, COMMENT_STORE, COMMENTS, LEXICON, POST_ST
                                POST_COLUMNS, COMMENT_COLUMNS)
 from civicmood.session import ensure_utc, new_output_dir
 from civicmood.sources import files, stores
+from civicmood.streaming import ingest_stream
 from civicmood.functions.text import clean_text_expr
 
 # The stored tables hold the state as of this time; recent-window jobs look back from it.
@@ -190,7 +191,7 @@ def upsert_posts_job(spark, data_dir):
     """post_store merged with every run's scored posts; the merged table as written."""
     path = _new_table(spark, post_store(spark, data_dir), POSTS, "posts")
     batch = _ingested_posts(spark, data_dir)
-    tables.persist_merge(spark, path, batch, "post_id", POSTS, WRITTEN_AT)
+    tables.persist_merge(spark, path, batch, "post_id", POSTS, WRITTEN_AT, batch_is_staged=True)
     return spark.read.schema(POSTS).parquet(path).select(POST_COLUMNS)
 
 
@@ -198,7 +199,7 @@ def upsert_comments_job(spark, data_dir):
     """comment_store merged with every run's scored comments; the merged table as written."""
     path = _new_table(spark, comment_store(spark, data_dir), COMMENTS, "comments")
     batch = _ingested_comments(spark, data_dir)
-    tables.persist_merge(spark, path, batch, "comment_id", COMMENTS, WRITTEN_AT)
+    tables.persist_merge(spark, path, batch, "comment_id", COMMENTS, WRITTEN_AT, batch_is_staged=True)
     return spark.read.schema(COMMENTS).parquet(path).select(COMMENT_COLUMNS)
 
 
@@ -223,7 +224,6 @@ def collect_all_cities_job(spark, data_dir):
 
 def ingest_stream_job(spark, data_dir):
     """The streaming collection over the landed files; returns the posts table when caught up."""
-    from civicmood.streaming import ingest_stream
     posts_path = _new_table(spark, post_store(spark, data_dir), POSTS, "posts")
     comments_path = _new_table(spark, comment_store(spark, data_dir), COMMENTS, "comments")
     root = new_output_dir(spark, "stream")
@@ -510,4 +510,7 @@ def dashboard_refresh_job(spark, data_dir):
     spec = FilterSpec(as_of=AS_OF, days=30)
     panels = dashboard_panels(post_store(spark, data_dir), comment_store(spark, data_dir),
                               cities(spark, data_dir), spec)
-    return panel_sizes(panels)
+    sizes = collecting.stage(spark, panel_sizes(panels), "dashboard-panels")
+    panels["posts"].unpersist()
+    panels["comments"].unpersist()
+    return sizes

@@ -191,3 +191,12 @@ def test_csv_round_trip_keeps_bodies_and_nulls(spark, d):
     back = files.load_comments(spark, root + "/csv", "csv")
     assert back.schema == good.schema
     assert back.exceptAll(good).count() == 0 and good.exceptAll(back).count() == 0
+
+
+def test_lexicon_from_tab_separated_file(spark):
+    root = _scratch()
+    # A made-up word list in the published layout: term, mean, spread, ratings.
+    with open(root + "/lex.txt", "w", encoding="utf-8") as f:
+        f.write("Good\t1.9\t0.9\t[2, 2]\n:)\t2.0\t1.1\t[2, 3]\nbad\t-2.5\t0.7\t[-3, -2]\n")
+    lex = files.load_lexicon_tsv(spark, root + "/lex.txt")
+    assert sorted((r.term, r.valence) for r in lex.collect()) == [(":)", 2.0), ("bad", -2.5), ("good", 1.9)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -397,10 +398,16 @@ def clean_text_job(spark, data_dir):
 
 def score_text_job(spark, data_dir):
     """Lexicon-and-rules scores of every stored post's cleaned full text."""
-    posts = post_store(spark, data_dir).select("post_id", clean_text_expr(F.col("full_text")).alias("text"))
+    # Spread the texts by the scoring key once and keep them: the scorer's
+    # join back needs this partitioning anyway, and the text work then runs
+    # in parallel even when a large file is a single split.
+    posts = post_store(spark, data_dir).repartition("post_id") \
+        .select("post_id", clean_text_expr(F.col("full_text")).alias("text")).persist(StorageLevel.MEMORY_AND_DISK)
     scored = score_text(posts, "text", ["post_id"], lexicon(spark, data_dir))
-    return scored.select("post_id", F.col("pos").alias("positive"), F.col("neu").alias("neutral"),
-                         F.col("neg").alias("negative"), "compound")
+    out = collecting.stage(spark, scored.select("post_id", F.col("pos").alias("positive"), F.col("neu").alias("neutral"),
+                                                F.col("neg").alias("negative"), "compound"), "scores")
+    posts.unpersist()
+    return out
 
 
 def analyze_post_sentiment_job(spark, data_dir):

@@ -49,11 +49,15 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged writes and job outputs.
 
-    Read from ``spark.checkpoint.dir`` as the cluster sets it. Only when it is
-    unset (a local session, a test) is a fresh local folder created and set.
+    Read from ``spark.checkpoint.dir`` as the cluster sets it. Only a local
+    session (tests, a laptop) falls back to a fresh local folder when it is
+    unset; on a cluster an unset folder is an error, because executors on
+    other machines could not read a folder local to this one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="civicmood-")
         spark.conf.set("spark.checkpoint.dir", root)
     root = root.rstrip("/")

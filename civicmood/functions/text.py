@@ -44,15 +44,29 @@ def clean_text_expr(c: Column) -> Column:
     return F.trim(F.regexp_replace(no_links, WS_RUN, " "))
 
 
+def keyword_runs(c: Column) -> Column:
+    """Lower-cased runs of three or more ASCII letters or apostrophes, links blanked first.
+
+    Stopwords are still in; NULL gives NULL.
+    """
+    blanked = F.regexp_replace(F.lower(c), TOKEN_URL, " ")
+    return F.regexp_extract_all(blanked, F.lit(TOKEN_RUN), 0)
+
+
+def is_stopword(c: Column, stopwords: list[str] | None = None) -> Column:
+    """Membership in the stopword list (a hash-set lookup)."""
+    words = DEFAULT_STOPWORDS if stopwords is None else stopwords
+    return c.isin(list(words)) if words else F.lit(False)
+
+
 def keyword_tokens(c: Column, stopwords: list[str] | None = None) -> Column:
     """Lower-cased runs of three or more ASCII letters or apostrophes, in order.
 
     Links are blanked first, repeats are kept, stopwords dropped; NULL gives [].
+    Counting jobs explode ``keyword_runs`` and drop stopwords per row instead.
     """
-    stop = F.array(*[F.lit(w) for w in (DEFAULT_STOPWORDS if stopwords is None else stopwords)])
-    blanked = F.regexp_replace(F.lower(c), TOKEN_URL, " ")
-    runs = F.regexp_extract_all(blanked, F.lit(TOKEN_RUN), 0)
-    kept = F.filter(runs, lambda t: ~F.array_contains(stop, t)) if stopwords != [] else runs
+    runs = keyword_runs(c)
+    kept = F.filter(runs, lambda t: ~is_stopword(t, stopwords)) if stopwords != [] else runs
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 

@@ -1,8 +1,9 @@
 """Keyword tokens of post and comment texts and what they say about mood.
 
-Tokens are extracted in the JVM (``regexp_extract_all`` and an array
-``filter``); counting explodes them and aggregates by keyword, with partial
-aggregation before the shuffle so a very common word is counted per task first.
+Tokens are extracted in the JVM (``regexp_extract_all``); counting explodes
+them, drops stopwords with a hash-set test per row, and aggregates by keyword,
+with partial aggregation before the shuffle so a very common word is counted
+per task first.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmood.functions.numeric import mean_of_thousandths, thousandths
-from civicmood.functions.text import keyword_tokens
+from civicmood.functions.text import is_stopword, keyword_runs, keyword_tokens
 from civicmood.operators.common import top_k
 
 DEFAULT_KEYWORDS = 40
@@ -25,8 +26,9 @@ def tokens(df: DataFrame, key: str, column: str, stopwords: list[str] | None = N
 def top_keywords(df: DataFrame, column: str, n: int = DEFAULT_KEYWORDS,
                  stopwords: list[str] | None = None) -> DataFrame:
     """The ``n`` most frequent tokens (occurrences, not documents), ties alphabetical."""
-    words = df.select(F.explode(keyword_tokens(F.col(column), stopwords)).alias("keyword"))
-    counts = words.groupBy("keyword").agg(F.count(F.lit(1)).alias("count"))
+    words = df.select(F.explode(keyword_runs(F.col(column))).alias("keyword"))
+    counts = words.where(~is_stopword(F.col("keyword"), stopwords)) \
+        .groupBy("keyword").agg(F.count(F.lit(1)).alias("count"))
     return top_k(counts, [F.col("count").desc(), F.col("keyword").asc()], n) \
         .select("keyword", "count", "rank")
 
@@ -38,8 +40,8 @@ def keyword_sentiment(posts: DataFrame, stopwords: list[str] | None = None) -> D
     row, so that step collapses repeats inside the task before any shuffle.
     """
     words = posts.select("post_id", thousandths(F.col("compound")).alias("_c"),
-                         F.explode(keyword_tokens(F.col("full_text"), stopwords)).alias("keyword"))
-    per_post = words.groupBy("post_id", "keyword").agg(F.count(F.lit(1)).alias("_occ"), F.first("_c").alias("_c"))
+                         F.explode(keyword_runs(F.col("full_text"))).alias("keyword"))
+    per_post = words.where(~is_stopword(F.col("keyword"), stopwords)).groupBy("post_id", "keyword").agg(F.count(F.lit(1)).alias("_occ"), F.first("_c").alias("_c"))
     agg = per_post.groupBy("keyword").agg(F.count(F.lit(1)).alias("posts"), F.sum("_occ").alias("occurrences"),
                                           F.sum("_c").alias("_c_sum"), F.count("_c").alias("_c_n"))
     return agg.select("keyword", "posts", F.col("occurrences").cast("long"),

@@ -76,11 +76,12 @@ def title_case(c: Column) -> Column:
     ``ash_hollow`` becomes ``Ash_Hollow`` and ``rivermark2go`` ``Rivermark2Go``,
     where Spark's ``initcap`` only splits at spaces.
     """
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
-    cased = F.transform(runs, lambda r: F.when(
-        r.rlike(r"^\p{L}"),
-        F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))).otherwise(r))
-    return F.array_join(cased, "")
+    # initcap starts a word only after a space: original spaces are set aside
+    # as a private-use mark, a space follows every non-letter, and both are
+    # undone after initcap.
+    mark = "\ue000"
+    spaced = F.regexp_replace(F.translate(c, " ", mark), r"([^\p{L}])", "$1 ")
+    return F.translate(F.replace(F.initcap(spaced), F.lit(" "), F.lit("")), mark, " ")
 
 
 def unicode_keyword_match(c: Column, pattern: str) -> Column:

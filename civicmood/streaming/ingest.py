@@ -2,8 +2,8 @@
 
 Two file streams with checkpoints in the shared folder:
 
-1. Comment files are appended, unchanged, to a landing table (exactly-once
-   file sink).
+1. Comment files are appended, unchanged, to a landing table partitioned by
+   ``run_id`` (exactly-once file sink).
 2. Listing files drive the merge: each micro-batch holds whole runs (a run's
    listings land as one file, after its comments), and ``foreachBatch`` runs
    the batch collection job for those runs, reading their comments from the
@@ -21,6 +21,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicmood.plans.collect import collect
@@ -51,14 +52,20 @@ def ingest_stream(spark: SparkSession, listings_path: str, comments_path: str, p
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     comments = load_comments(spark, comments_path, fmt, stream=True, options=opts)
     landing = (comments.writeStream.format("parquet").option("path", landing_path)
+               .partitionBy("run_id")
                .option("checkpointLocation", checkpoint + "/comments").outputMode("append")
                .trigger(**_trigger(trigger)).start())
     if trigger is None or trigger == "availableNow":
         landing.awaitTermination()
 
     def merge_runs(batch: DataFrame, batch_id: int) -> None:
-        runs = batch.select("run_id").distinct()
-        run_comments = spark.read.schema(RAW_COMMENTS).parquet(landing_path).join(runs, "run_id", "left_semi")
+        # The run ids of one micro-batch are a short list (a few runs per
+        # trigger); as a literal filter they prune the landing table, which
+        # is partitioned by run, to exactly these runs.
+        runs = [r[0] for r in batch.select("run_id").distinct().collect()]
+        if not runs:
+            return
+        run_comments = spark.read.schema(RAW_COMMENTS).parquet(landing_path).where(F.col("run_id").isin(runs))
         stamp = written_at or datetime.now(timezone.utc)
         collect(spark, batch, run_comments, lexicon, posts_path, comments_table_path, quarantine_path,
                 stamp, communities, **params)

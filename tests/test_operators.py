@@ -233,3 +233,29 @@ def test_resolve_cities(spark):
     names = spark.createDataFrame([("New York",), ("Lake Orrin",)], "city string")
     got = {r.city: r.subreddit for r in filters.resolve_cities(names, cities).collect()}
     assert got == {"New York": "nyc", "Lake Orrin": "lake orrin"}
+
+
+def test_counts_add_up_on_whole_tables(spark):
+    from civicmood.plans import jobs
+    from tests.conftest import data_dir
+    d = data_dir("sf0.01")
+    posts = jobs.post_store(spark, d)
+    known = posts.where(F.coalesce("sentiment_bucket", "sentiment").isin(
+        "Very Negative", "Negative", "Neutral", "Positive", "Very Positive")).count()
+    assert sum(r["count"] for r in summaries.bucket_breakdown(posts).collect()) == known
+    assert sum(r["count"] for r in trends.compound_histogram(posts).collect()) == \
+        posts.where(F.col("compound").isNotNull()).count()
+    assert sum(r["count"] for r in trends.engagement_histogram(posts).collect()) == posts.count()
+    daily = trends.daily_trend(posts).collect()
+    assert sum(r.posts for r in daily) == posts.where(F.col("created_utc").isNotNull()).count()
+
+
+def test_analytics_do_not_depend_on_partitioning(spark):
+    from civicmood.plans import jobs
+    from tests.conftest import data_dir
+    d = data_dir("sf0.01")
+    posts = jobs.post_store(spark, d)
+    cities = jobs.cities(spark, d)
+    a = summaries.city_scorecard(posts.repartition(1), jobs.comment_store(spark, d).repartition(1), cities)
+    b = summaries.city_scorecard(posts.repartition(9, "title"), jobs.comment_store(spark, d).repartition(7), cities)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))

@@ -16,8 +16,7 @@ from civicmood.functions.labels import BUCKET_ORDER
 from civicmood.functions.text import DEFAULT_STOPWORDS
 from civicmood.operators.ingest import (DEFAULT_BASE_URL, DEFAULT_COMMENTS_PER_POST, DEFAULT_LIMIT,
                                         DEFAULT_MIN_LENGTH)
-from civicmood.plans.jobs import (ANALYSIS_DAYS, AS_OF, COMMUNITY, COVERAGE_SPEC, SEARCH_PATTERN,
-                                  WINDOW_DAYS, WRITTEN_AT)
+from civicmood.plans.jobs import ANALYSIS_DAYS, AS_OF, COVERAGE_SPEC, SEARCH_PATTERN, WINDOW_DAYS
 
 # Python's white space as an RE2 class.
 WS = r"\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}"
@@ -86,12 +85,6 @@ def _epoch(col: str) -> str:
     return f"timezone('UTC', make_timestamp(CAST(round({col} * 1000000) AS BIGINT)))"
 
 
-POST_STORE_COLS = ("post_id, subreddit, title, text, full_text, author, created_utc, score, upvote_ratio, "
-                   "num_comments, url, permalink, source, fetched_at, positive, neutral, negative, compound, "
-                   "sentiment, sentiment_bucket, text_length, created_at, updated_at")
-COMMENT_STORE_COLS = ("comment_id, post_id, subreddit, author, body, score, created_utc, permalink, depth, "
-                      "fetched_at, positive, neutral, negative, compound, sentiment, sentiment_bucket, "
-                      "text_length, created_at, updated_at")
 LISTING_COLS = ("run_id, subreddit, source, position, id, title, selftext, author, created_utc, score, "
                 "upvote_ratio, num_comments, url, permalink, fetched_at")
 COMMENT_RAW_COLS = "run_id, subreddit, post_id, position, id, author, body, score, created_utc, permalink, depth, fetched_at"

@@ -207,9 +207,7 @@ def available_cities(posts: DataFrame, cities: DataFrame,
         .select("subreddit", "city", "ordinal", "default_selected")
 
 
-def available_sources(posts: DataFrame, spec: FilterSpec) -> DataFrame:
-    """Distinct non-NULL sources among posts passing the other filters, ordered."""
-    df = backfill_bucket(recent(posts, spec.as_of, spec.days))
-    df = df.where(_all(_post_tests(spec, conditional=False)))
-    srcs = df.select("source").where(F.col("source").isNotNull()).distinct()
+def available_sources(posts: DataFrame) -> DataFrame:
+    """Distinct non-NULL sources of ``posts`` (the rows the other controls kept), ordered."""
+    srcs = posts.select("source").where(F.col("source").isNotNull()).distinct()
     return srcs.withColumn("ordinal", F.row_number().over(Window.orderBy("source")).cast("long"))

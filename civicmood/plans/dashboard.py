@@ -34,6 +34,7 @@ def dashboard_panels(posts: DataFrame, comments: DataFrame, cities: DataFrame, s
         "available_cities": filters.available_cities(posts, cities),
         "store_stats": table_stats(posts, comments),
         "coverage": filters.filter_coverage(posts, cities, spec),
+        "source_choices": filters.available_sources(filters.filter_posts(posts, cities, spec.with_(sources=()))),
         "overall": summaries.overall_sentiment(fp),
         "city_share": summaries.city_sentiment_share(fp, cities),
         "city_ranking": summaries.city_ranking(fp, cities),

@@ -321,8 +321,8 @@ def available_cities_job(spark, data_dir):
 
 
 def available_sources_job(spark, data_dir):
-    """Listing sources among the posts that pass the other filters."""
-    return filters.available_sources(post_store(spark, data_dir), FilterSpec(as_of=AS_OF, days=ANALYSIS_DAYS))
+    """Listing sources present among the posts of the time window."""
+    return filters.available_sources(_recent_posts(spark, data_dir))
 
 
 # Summaries --------------------------------------------------------------------------------

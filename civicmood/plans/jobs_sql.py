@@ -265,9 +265,8 @@ FROM (SELECT DISTINCT subreddit FROM post_store WHERE subreddit IS NOT NULL) p
 LEFT JOIN cities c ON p.subreddit = c.subreddit"""
 
 AVAILABLE_SOURCES_SQL = f"""
-WITH {_filtered_posts(ANALYSIS_DAYS)}
 SELECT source, row_number() OVER (ORDER BY source) AS ordinal
-FROM (SELECT DISTINCT source FROM passed WHERE source IS NOT NULL)"""
+FROM (SELECT DISTINCT source FROM post_store WHERE {_since(ANALYSIS_DAYS)} AND source IS NOT NULL)"""
 
 
 def _label_counts() -> str:

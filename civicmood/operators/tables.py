@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from civicmood.operators.common import broadcast_if_small, global_rank, newest_first, timestamp_literal, top_k
 from civicmood.schemas import COMMENTS, POSTS
 from civicmood.session import checkpoint_root
+from civicmood.sources.files import ensure_table
 
 
 def stamp_batch(batch: DataFrame, target: StructType, written_at) -> DataFrame:
@@ -118,7 +119,7 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
         stamped.write.parquet(staged_batch)
         stamped = spark.read.schema(target).parquet(staged_batch)
 
-    current = spark.read.schema(target).parquet(path)
+    current = ensure_table(spark, path, target)
     # Dates of the batch and the current dates of its keys (a key's date moves
     # only when its time was unknown before). The key probe reads two columns
     # and broadcasts the batch keys when they are few enough.

@@ -7,6 +7,7 @@ no value is silently turned into NULL.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,6 +52,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path`` in ``schema``; an empty table if nothing is there yet.
+
+    Columns missing from older files read as NULL. Opening twice gives the same.
+    """
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def load_lexicon_tsv(spark: SparkSession, path: str) -> DataFrame:
     """A published word-valence list: tab-separated ``term``, ``valence``, other columns ignored."""
     raw = spark.read.option("sep", "\t").option("mode", "FAILFAST").csv(path)

@@ -200,3 +200,12 @@ def test_lexicon_from_tab_separated_file(spark):
         f.write("Good\t1.9\t0.9\t[2, 2]\n:)\t2.0\t1.1\t[2, 3]\nbad\t-2.5\t0.7\t[-3, -2]\n")
     lex = files.load_lexicon_tsv(spark, root + "/lex.txt")
     assert sorted((r.term, r.valence) for r in lex.collect()) == [(":)", 2.0), ("bad", -2.5), ("good", 1.9)]
+
+
+def test_first_merge_creates_the_table(spark, d):
+    path = os.path.join(_scratch(), "new")
+    assert files.ensure_table(spark, path, POSTS).count() == 0
+    batch = jobs._ingested_posts(spark, d)
+    tables.persist_merge(spark, path, batch, "post_id", POSTS, WRITTEN, batch_is_staged=True)
+    out = files.ensure_table(spark, path, POSTS)
+    assert out.count() == batch.select("post_id").distinct().count()

@@ -3,7 +3,7 @@
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds one Parquet
 file or folder per table: ``raw_listings``, ``raw_comments``, ``post_store``,
 ``comment_store``, ``cities`` and ``lexicon``. Jobs read whole tables; their
-parameters (the reference time, windows, k) are the module constants below.
+parameters (the as-of time, windows, k) are the module constants below.
 Jobs that write tables write under the shared folder of ``spark.checkpoint.dir``.
 """
 
@@ -283,12 +283,12 @@ def latest_comments_job(spark, data_dir):
 
 
 def posts_in_timeframe_job(spark, data_dir):
-    """Posts of the last week before the reference time, newest first."""
+    """Posts of the last week before the as-of time, newest first."""
     return tables.scan_newest(_recent_posts(spark, data_dir, WINDOW_DAYS), "post_id")
 
 
 def comments_in_timeframe_job(spark, data_dir):
-    """Comments of the last week before the reference time, newest first."""
+    """Comments of the last week before the as-of time, newest first."""
     return tables.scan_newest(_recent_comments(spark, data_dir, WINDOW_DAYS), "comment_id")
 
 

@@ -5,6 +5,7 @@ file or folder per table: ``raw_listings``, ``raw_comments``, ``post_store``,
 ``comment_store``, ``cities`` and ``lexicon``. Jobs read whole tables; their
 parameters (the as-of time, windows, k) are the module constants below.
 Jobs that write tables write under the shared folder of ``spark.checkpoint.dir``.
+Dates, weekdays and hours are UTC: every job sets the session time zone to UTC.
 """
 
 from __future__ import annotations
@@ -49,10 +50,12 @@ def _path(data_dir: str, name: str) -> str:
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return files.load_listings(spark, _path(data_dir, "raw_listings"))
 
 
 def raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return files.load_comments(spark, _path(data_dir, "raw_comments"))
 
 

@@ -12,8 +12,10 @@ Two file streams with checkpoints in the shared folder:
 No watermark: a run may land late or twice and the tables still converge,
 because each key keeps the version with the newest ``fetched_at``. A
 micro-batch replayed after a failure merges the same rows again, which
-changes nothing. Analyses read the merged tables; nothing is summed on the
-stream, since a re-fetched post would otherwise count twice.
+changes nothing, and a log of merged micro-batches beside the checkpoint
+keeps a restart from merging a finished one again. Analyses read the merged
+tables; nothing is summed on the stream, since a re-fetched post would
+otherwise count twice.
 """
 
 from __future__ import annotations
@@ -23,10 +25,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from civicmood.plans.collect import collect
 from civicmood.schemas import RAW_COMMENTS
-from civicmood.sources.files import load_comments, load_listings
+from civicmood.sources.files import ensure_table, load_comments, load_listings
+
+# Log of merged micro-batches and their runs, kept beside the stream checkpoint.
+APPLIED = StructType([StructField("batch_id", LongType()), StructField("run_ids", ArrayType(LongType()))])
 
 
 def _trigger(trigger):
@@ -58,17 +64,24 @@ def ingest_stream(spark: SparkSession, listings_path: str, comments_path: str, p
     if trigger is None or trigger == "availableNow":
         landing.awaitTermination()
 
+    applied_log = checkpoint + "/applied"
+
     def merge_runs(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch that was merged before a stop is not merged again on
+        # restart: its id is logged once its tables are written.
+        applied = ensure_table(spark, applied_log, APPLIED)
+        if not applied.where(F.col("batch_id") == batch_id).isEmpty():
+            return
         # The run ids of one micro-batch are a short list (a few runs per
         # trigger); as a literal filter they prune the landing table, which
         # is partitioned by run, to exactly these runs.
         runs = [r[0] for r in batch.select("run_id").distinct().collect()]
-        if not runs:
-            return
-        run_comments = spark.read.schema(RAW_COMMENTS).parquet(landing_path).where(F.col("run_id").isin(runs))
-        stamp = written_at or datetime.now(timezone.utc)
-        collect(spark, batch, run_comments, lexicon, posts_path, comments_table_path, quarantine_path,
-                stamp, communities, **params)
+        if runs:
+            run_comments = spark.read.schema(RAW_COMMENTS).parquet(landing_path).where(F.col("run_id").isin(runs))
+            stamp = written_at or datetime.now(timezone.utc)
+            collect(spark, batch, run_comments, lexicon, posts_path, comments_table_path, quarantine_path,
+                    stamp, communities, **params)
+        spark.createDataFrame([(batch_id, runs)], APPLIED).write.mode("append").parquet(applied_log)
 
     listings = load_listings(spark, listings_path, fmt, stream=True, options=opts)
     merger = (listings.writeStream.foreachBatch(merge_runs)

@@ -413,18 +413,28 @@ def score_text_job(spark, data_dir):
     return out
 
 
+def _scored_once(spark, rows: DataFrame, text_col: str, key: list, lex: DataFrame, name: str) -> DataFrame:
+    # The rows are kept after their shuffle so that both sides of the scorer
+    # read them once; the scores are written, then the cache is dropped.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    out = collecting.stage(spark, analyze_sentiment(rows, text_col, key, lex), name)
+    rows.unpersist()
+    return out
+
+
 def analyze_post_sentiment_job(spark, data_dir):
     """The seven sentiment columns of every run's deduplicated posts."""
     posts = ingest.normalize_posts(ingest.dedup_listings(raw_listings(spark, data_dir)))
-    return analyze_sentiment(posts, "full_text", ["run_id", "subreddit", "post_id"], lexicon(spark, data_dir))
+    return _scored_once(spark, posts, "full_text", ["run_id", "subreddit", "post_id"], lexicon(spark, data_dir),
+                        "post-sentiment")
 
 
 def analyze_comment_sentiment_job(spark, data_dir):
     """The seven sentiment columns of every run's comments (copies once)."""
     raw = raw_comments(spark, data_dir).dropDuplicates(["run_id", "post_id", "position"])
     comments = ingest.normalize_comments(raw, keep=("position",))
-    return analyze_sentiment(comments, "body", ["run_id", "post_id", "position"],
-                             lexicon(spark, data_dir)).drop("position")
+    return _scored_once(spark, comments, "body", ["run_id", "post_id", "position"], lexicon(spark, data_dir),
+                        "comment-sentiment").drop("position")
 
 
 def post_tokens_job(spark, data_dir):

@@ -54,6 +54,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank (a take-ordered plan)."""
     head = df.orderBy(*order).limit(k)
+    # Only the k rows of the head are ranked in one window.
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
@@ -73,6 +74,8 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
             .checkpoint(eager=True))
     ided = ided.withColumn("_part", F.shiftright("_rid", 33)) \
         .withColumn("_local", F.col("_rid").bitwiseAND((1 << 33) - 1))
+    # One row per partition: the offsets are a running sum over a tiny frame,
+    # broadcast back with a bound of the partition count.
     sizes = ided.groupBy("_part").count()
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))

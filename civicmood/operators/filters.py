@@ -201,6 +201,7 @@ def available_cities(posts: DataFrame, cities: DataFrame,
     """Distinct communities of the whole table, ordered, with the default selection."""
     subs = posts.select("subreddit").where(F.col("subreddit").isNotNull()).distinct()
     named = with_city(subs, cities)
+    # One row per community: numbering them in one window is cheap.
     ordinal = F.row_number().over(Window.orderBy(F.col("subreddit").asc())).cast("long")
     return named.withColumn("ordinal", ordinal) \
         .withColumn("default_selected", F.col("ordinal") <= selection_size) \
@@ -209,5 +210,6 @@ def available_cities(posts: DataFrame, cities: DataFrame,
 
 def available_sources(posts: DataFrame) -> DataFrame:
     """Distinct non-NULL sources of ``posts`` (the rows the other controls kept), ordered."""
+    # A handful of listing names after the distinct, numbered in one window.
     srcs = posts.select("source").where(F.col("source").isNotNull()).distinct()
     return srcs.withColumn("ordinal", F.row_number().over(Window.orderBy("source")).cast("long"))

@@ -97,6 +97,7 @@ def city_ranking(posts: DataFrame, cities: DataFrame) -> DataFrame:
     """Cities by mean compound, descending (NULL last, ties by city), with a mood."""
     means = city_means(posts, cities).select(
         "city", mean_of_thousandths(F.col("_c_sum"), F.col("_c_n")).alias("compound"))
+    # One row per city here, so ranking them in one window is cheap.
     order = Window.orderBy(F.col("compound").desc_nulls_last(), F.col("city").asc())
     return means.select("city", "compound", mood_of(F.col("compound")).alias("mood"),
                         F.row_number().over(order).cast("long").alias("rank"))
@@ -162,6 +163,7 @@ def city_scorecard(posts: DataFrame, comments: DataFrame, cities: DataFrame) ->
         mean_of_thousandths(F.col("_c_sum"), F.col("_c_n")).alias("avg_compound"),
         F.coalesce("comments", F.lit(0)).cast("long").alias("comments"),
         mean_of_thousandths(F.col("_cc_sum"), F.col("_cc_n")).alias("avg_comment_compound"))
+    # One row per city here, so ranking them in one window is cheap.
     order = Window.orderBy(F.col("avg_compound").desc_nulls_last(), F.col("city").asc())
     return out.withColumn("rank", F.row_number().over(order).cast("long"))
 

@@ -53,6 +53,8 @@ def _rolling_mean(value: str, by: list[str], days: int = ROLLING_DAYS) -> Column
     Summed in a fixed order (this day first), so the result does not depend
     on how an engine orders a window frame.
     """
+    # The series has one row per day (per city), so even the overall series
+    # in one window is small.
     w = Window.partitionBy(*by).orderBy("day") if by else Window.orderBy("day")
     vals = [F.col(value) if i == 0 else F.lag(value, i).over(w) for i in range(days)]
     total = F.lit(0.0)

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from civicmood.operators.common import broadcast_if_small, global_rank, newest_first, timestamp_literal, top_k
+from civicmood.operators.common import (broadcast_if_small, global_rank, newest_first, recent, timestamp_literal,
+                                       top_k)
 from civicmood.schemas import COMMENTS, POSTS
 from civicmood.session import checkpoint_root
 from civicmood.sources.files import ensure_table
@@ -194,3 +195,23 @@ def table_stats(posts: DataFrame, comments: DataFrame) -> DataFrame:
         F.count_if("_post").alias("total_posts"), F.count_if(~F.col("_post")).alias("total_comments"),
         F.min("created_utc").alias("earliest_post"), F.max("created_utc").alias("latest_post"),
         F.count_distinct("subreddit").alias("subreddit_count"))
+
+
+def scan_posts(posts: DataFrame, limit: int | None = None) -> DataFrame:
+    """Stored posts newest first with ``rank``; ``limit`` None or 0 means all."""
+    return scan_newest(posts, "post_id", limit)
+
+
+def scan_comments(comments: DataFrame, limit: int | None = None) -> DataFrame:
+    """Stored comments newest first with ``rank``; ``limit`` None or 0 means all."""
+    return scan_newest(comments, "comment_id", limit)
+
+
+def posts_by_timeframe(posts: DataFrame, as_of, days: float | None = 7) -> DataFrame:
+    """Posts created at or after ``as_of - days`` (no upper bound), newest first with ``rank``."""
+    return scan_newest(recent(posts, as_of, days), "post_id")
+
+
+def comments_by_timeframe(comments: DataFrame, as_of, days: float | None = 7) -> DataFrame:
+    """Comments by their own creation time, as ``posts_by_timeframe``."""
+    return scan_newest(recent(comments, as_of, days), "comment_id")

@@ -277,22 +277,22 @@ def repair_comment_communities_job(spark, data_dir):
 
 def latest_posts_job(spark, data_dir):
     """Every stored post, newest first, with its rank."""
-    return tables.scan_newest(post_store(spark, data_dir), "post_id")
+    return tables.scan_posts(post_store(spark, data_dir))
 
 
 def latest_comments_job(spark, data_dir):
     """Every stored comment, newest first, with its rank."""
-    return tables.scan_newest(comment_store(spark, data_dir), "comment_id")
+    return tables.scan_comments(comment_store(spark, data_dir))
 
 
 def posts_in_timeframe_job(spark, data_dir):
     """Posts of the last week before the as-of time, newest first."""
-    return tables.scan_newest(_recent_posts(spark, data_dir, WINDOW_DAYS), "post_id")
+    return tables.posts_by_timeframe(post_store(spark, data_dir), AS_OF, WINDOW_DAYS)
 
 
 def comments_in_timeframe_job(spark, data_dir):
     """Comments of the last week before the as-of time, newest first."""
-    return tables.scan_newest(_recent_comments(spark, data_dir, WINDOW_DAYS), "comment_id")
+    return tables.comments_by_timeframe(comment_store(spark, data_dir), AS_OF, WINDOW_DAYS)
 
 
 # Filters ----------------------------------------------------------------------------------

@@ -209,3 +209,15 @@ def test_first_merge_creates_the_table(spark, d):
     tables.persist_merge(spark, path, batch, "post_id", POSTS, WRITTEN, batch_is_staged=True)
     out = files.ensure_table(spark, path, POSTS)
     assert out.count() == batch.select("post_id").distinct().count()
+
+
+def test_json_lines_stream_has_the_same_rows(spark, d):
+    root = _scratch()
+    src = jobs.raw_comments(spark, d)
+    src.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(root + "/in")
+    stream = files.load_comments(spark, root + "/in", "json", stream=True)
+    q = stream.writeStream.format("parquet").option("path", root + "/out") \
+        .option("checkpointLocation", root + "/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    out = spark.read.schema(stream.schema).parquet(root + "/out")
+    assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0

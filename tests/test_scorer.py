@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civicmood.operators.sentiment import analyze_sentiment, score_text
@@ -102,3 +104,23 @@ def test_compound_in_range_and_labels_before_rounding(spark):
     out = jobs.analyze_post_sentiment_job(spark, d)
     bad = out.where((F.col("compound") < -1) | (F.col("compound") > 1)).count()
     assert bad == 0
+
+
+VOCAB = ["good", "bad", "nice", "lol", ":)", "<3", ":(", "GOOD", "Bad", "very", "VERY", "extremely", "slightly",
+         "kinda", "not", "never", "don't", "without", "doubt", "no", "No", "least", "at", "but", "BUT", "so",
+         "this", "kind", "of", "or", "nor", "the", "park", "is", "good!", "bad?", "(nice)", "good...", "!!!", "??"]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.sampled_from(VOCAB), max_size=14), min_size=1, max_size=20),
+       st.sampled_from([" ", "  ", " \t "]))
+def test_random_sentences_match_bruteforce(spark, sentences, sep):
+    lex = {"good": 1.9, "bad": -2.5, "nice": 1.8, "lol": 1.8, ":)": 2.0, "<3": 1.9, ":(": -1.9, "no": -1.2,
+           "kind": 1.7, "doubt": -1.5}
+    texts = [sep.join(words) for words in sentences]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {r.id: (r.pos, r.neu, r.neg, r.compound)
+           for r in score_text(df, "text", ["id"], _lex(spark, list(lex.items()))).collect()}
+    for i, text in enumerate(texts):
+        want = polarity(" ".join(text.split()), lex)
+        assert got[i] == (want["pos"], want["neu"], want["neg"], want["compound"]), text

@@ -259,3 +259,20 @@ def test_analytics_do_not_depend_on_partitioning(spark):
     a = summaries.city_scorecard(posts.repartition(1), jobs.comment_store(spark, d).repartition(1), cities)
     b = summaries.city_scorecard(posts.repartition(9, "title"), jobs.comment_store(spark, d).repartition(7), cities)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_empty_tables_give_the_documented_shapes(spark):
+    from civicmood.operators import keywords
+    e = spark.createDataFrame([], POST_STORE)
+    c = spark.createDataFrame([], COMMENT_STORE)
+    cities = spark.createDataFrame([("A", "a")], "city string, subreddit string")
+    spec = FilterSpec(as_of="2024-03-01", days=7)
+    expected = {
+        tables.scan_posts(e): 0, trends.rolling_sentiment(trends.daily_trend(e)): 0,
+        trends.weekday_hour_heatmap(e): 7, trends.engagement_histogram(e): 0,
+        trends.city_daily_trend(filters.with_city(e, cities)): 0, keywords.top_keywords(e, "full_text"): 0,
+        keywords.keyword_sentiment(e): 0, summaries.bucket_breakdown(e): 5, summaries.component_means(e): 3,
+        summaries.city_scorecard(e, c, cities): 0, filters.filter_coverage(e, cities, spec): 1,
+        filters.filter_posts(e, cities, spec): 0, toplists.most_popular_posts(e): 0,
+    }
+    assert [df.count() for df in expected] == list(expected.values())

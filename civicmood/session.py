@@ -21,11 +21,15 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, app_name: str = "civicmood",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, max_partition_bytes: str | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    On a cluster leave ``master`` unset and let the launcher decide; size
-    ``shuffle_partitions`` so that one shuffle partition stays near 128 MB.
+    On a cluster leave ``master`` unset and let the launcher decide. Size
+    ``shuffle_partitions`` so that one shuffle partition stays near 128 MB of
+    the largest shuffle (the comment top-N or a merge): about shuffled bytes /
+    128 MB; adaptive execution coalesces smaller ones. ``max_partition_bytes``
+    (for example "256m") sets the input split size of file scans.
     """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
@@ -34,6 +38,8 @@ def build_session(master: str | None = None, app_name: str = "civicmood",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WS = r"\s\x{1c}-\x{1f}"
+# Letters that have case (Python's "cased" characters).
+CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 WS_RUN = rf"(?U)[{WS}]+"
 NON_WS_RUN = rf"[^{WS}]+"
 
@@ -70,18 +72,32 @@ def keyword_tokens(c: Column, stopwords: list[str] | None = None) -> Column:
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 
+# Case-ignorable characters (Unicode): marks, format characters, modifier
+# letters and symbols, and the apostrophes, colons and full stops that may sit
+# inside a word.
+CASE_IGNORABLE = (r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\u00b7\u0387\u055f\u05f4\u2018\u2019"
+                  r"\u2024\u2027\ufe13\ufe52\ufe55\uff07\uff0e\uff1a")
+
+
 def title_case(c: Column) -> Column:
-    """Python ``str.title()``: each run of letters starts upper-case, the rest lower.
+    """Python ``str.title()``: a character after a cased one is lower-cased, any other is title-cased.
 
     ``ash_hollow`` becomes ``Ash_Hollow`` and ``rivermark2go`` ``Rivermark2Go``,
-    where Spark's ``initcap`` only splits at spaces.
+    where Spark's ``initcap`` only splits at spaces. Like Python, a sharp s
+    that starts a word becomes ``Ss``, and a lowered capital sigma takes its
+    final form unless a cased letter follows (case-ignorable characters skipped).
     """
     # initcap starts a word only after a space: original spaces are set aside
-    # as a private-use mark, a space follows every non-letter, and both are
-    # undone after initcap.
-    mark = "\ue000"
-    spaced = F.regexp_replace(F.translate(c, " ", mark), r"([^\p{L}])", "$1 ")
-    return F.translate(F.replace(F.initcap(spaced), F.lit(" "), F.lit("")), mark, " ")
+    # as a private-use mark and a space follows every uncased character; both
+    # are undone after initcap. Lowered sigmas are decided on the original
+    # text and held as two more marks, which do not end a word.
+    space_mark, medial_mark, final_mark = "\ue000", "\ue001", "\ue002"
+    text = F.regexp_replace(c, rf"(?<![{CASED}])\u00df", "Ss")
+    text = F.regexp_replace(text, rf"(?<=[{CASED}])\u03a3(?=[{CASE_IGNORABLE}]*[{CASED}])", medial_mark)
+    text = F.regexp_replace(text, rf"(?<=[{CASED}\ue001])\u03a3", final_mark)
+    spaced = F.regexp_replace(F.translate(text, " ", space_mark), rf"([^{CASED}\ue001\ue002])", "$1 ")
+    titled = F.replace(F.initcap(spaced), F.lit(" "), F.lit(""))
+    return F.translate(titled, space_mark + medial_mark + final_mark, " \u03c3\u03c2")
 
 
 def unicode_keyword_match(c: Column, pattern: str) -> Column:

@@ -45,8 +45,10 @@ def test_text_expressions_match_python(spark, texts):
 
 
 @SETTINGS
-@given(st.lists(st.text(alphabet="abzAZ_29- .ÉéΣς\u00df", max_size=12), min_size=1, max_size=25))
+@given(st.lists(st.text(alphabet="abzAZ_29- .'ÉéΣσς\u00df東", max_size=12), min_size=1, max_size=25))
 def test_title_case_matches_python(spark, names):
+    # Community names are usually ASCII; the alphabet also probes Python's
+    # context-sensitive casing (final sigma, sharp s) and uncased letters.
     df = spark.createDataFrame([(i, t) for i, t in enumerate(names)], "i long, t string")
     got = [r.c for r in df.select("i", title_case(F.col("t")).alias("c")).orderBy("i").collect()]
     assert got == [n.title() for n in names]

@@ -47,6 +47,9 @@ def build_session(master: str | None = None, app_name: str = "civicmood",
     return spark
 
 
+_local_root: str | None = None
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Dates and hours are computed in UTC; the session zone must say so."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -60,12 +63,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     unset; on a cluster an unset folder is an error, because executors on
     other machines could not read a folder local to this one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    global _local_root
+    root = spark.conf.get("spark.checkpoint.dir", None) or _local_root
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="civicmood-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_root = tempfile.mkdtemp(prefix="civicmood-")
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root + "/rdd")

@@ -84,3 +84,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         after = step.select(F.col("node").alias("root"), F.col("root").alias("next"))
         found = found.join(after, "root", "left").select("node", F.coalesce("next", "root").alias("root")) if i else step
     return found
+
+
+SMALL_ROWS = 1_000_000  # rows of a few numbers each that every executor can hold
+
+
+def join_keys(df: DataFrame, found: DataFrame, on: str, how: str) -> DataFrame:
+    """Join a wide table to a staged table of keys and numbers, without moving the wide one if the other is small."""
+    return df.join(F.broadcast(found) if found.count() <= SMALL_ROWS else found, on, how)

@@ -110,8 +110,10 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
     a written table, so it is not staged again.
 
     Only dates that hold a row of the batch, or the current row of one of its
-    keys, are read and rewritten. If a date would end up empty (a row moved to
-    another date), the whole table is rewritten so that no stale copy stays.
+    keys, are read and rewritten. A date left without rows (its last one moved to
+    another date) is overwritten with an empty file once the new dates are in
+    place, so a stop in between leaves a row twice rather than none, and
+    merging the batch again mends it.
     """
     names = [f.name for f in target.fields]
     stamped = stamp_batch(batch, target, written_at)
@@ -140,14 +142,14 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
     merged = merged.select(names)
 
     kept_dates = {r[0] for r in merged.select("created_date").distinct().collect()}
-    if set(touched_dates) <= kept_dates:
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("created_date").parquet(path)
-    else:
-        full = merge_keyed(current, stamped, key, target, written_at)
-        staged_full = _staging_dir(spark, "full")
-        clustered_by_date(full, key).write.partitionBy("created_date").parquet(staged_full)
-        write_table(spark.read.schema(target).parquet(staged_full), path)
+    emptied = []
+    if not set(touched_dates) <= kept_dates:
+        emptied = [r[0] for r in touched.select("created_date").distinct().collect() if r[0] not in kept_dates]
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("created_date").parquet(path)
+    nothing = spark.createDataFrame([], StructType([f for f in target.fields if f.name != "created_date"]))
+    for day in emptied:
+        nothing.write.mode("overwrite").parquet(f"{path}/created_date={day or '__HIVE_DEFAULT_PARTITION__'}")
     return written
 
 

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from civicmood.operators import ingest
 from civicmood.operators.common import broadcast_if_small
 from civicmood.operators.sentiment import analyze_sentiment
-from civicmood.operators.tables import merge_keyed, persist_merge
+from civicmood.operators.tables import persist_merge
 from civicmood.schemas import COMMENTS, POSTS
 from civicmood.session import new_output_dir
-from civicmood.sources.stores import as_current
 
 
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -61,9 +60,12 @@ def _scorer_input(df: DataFrame) -> DataFrame:
 
 def accepted_posts(raw_listings: DataFrame, limit: int = ingest.DEFAULT_LIMIT,
                    min_length: int = ingest.DEFAULT_MIN_LENGTH,
-                   base_url: str = ingest.DEFAULT_BASE_URL) -> Ingested:
+                   base_url: str = ingest.DEFAULT_BASE_URL, reuse: bool = True) -> Ingested:
     """Normalized, valid post rows of each run, before scoring.
 
+    ``reuse`` keeps the rows for several readers until ``release``; a caller that reads
+    them once sets it to False.
+
     Cap, then set aside rows without an id, keep the first sighting per post,
     gate on length, normalize, set aside rows without a title.
     """
@@ -72,9 +74,10 @@ def accepted_posts(raw_listings: DataFrame, limit: int = ingest.DEFAULT_LIMIT,
     no_id = ingest.normalize_posts(capped.where(~F.coalesce(has_id, F.lit(False))), base_url) \
         .withColumn("reason", F.lit("post_id"))
     fetched = ingest.gate_post_length(ingest.dedup_listings(capped.where(has_id)), min_length)
-    normalized = _scorer_input(ingest.normalize_posts(fetched, base_url))
+    normalized = ingest.normalize_posts(fetched, base_url)
+    normalized = _scorer_input(normalized) if reuse else normalized
     valid, no_title = ingest.split_post_rejects(normalized)
-    return Ingested(valid, no_id.unionByName(no_title), normalized, [normalized])
+    return Ingested(valid, no_id.unionByName(no_title), normalized, [normalized] if reuse else [])
 
 
 def ingest_posts(raw_listings: DataFrame, lexicon: DataFrame, limit: int = ingest.DEFAULT_LIMIT,
@@ -126,22 +129,22 @@ class Collected:
 
 def collect(spark: SparkSession, raw_listings: DataFrame, raw_comments: DataFrame, lexicon: DataFrame,
             posts_path: str, comments_path: str, quarantine_path: str, written_at,
-            communities: DataFrame, **params) -> Collected:
+            communities: DataFrame, quarantine_mode: str = "append", **params) -> Collected:
     """Ingest the given runs of ``communities`` and merge them into the tables at the paths.
 
-    Rejected rows are appended to ``quarantine_path`` (``kind=posts`` and
-    ``kind=comments``). Returns the merged tables and the collection report.
+    Rejected rows go to ``quarantine_path`` (``kind=posts`` and ``kind=comments``), by
+    default beside earlier ones. Returns the merged tables and the collection report.
     """
     post_params = {k: params[k] for k in ("limit", "min_length", "base_url") if k in params}
     comment_params = {k: params[k] for k in ("n", "min_length", "base_url") if k in params}
     posts = ingest_posts(only_communities(raw_listings, communities), lexicon, **post_params)
     posts.rows = stage(spark, posts.rows, "posts-batch")
     fetched = stage(spark, posts.fetched.select("subreddit"), "posts-fetched")
-    posts.rejected.write.mode("append").parquet(quarantine_path + "/kind=posts")
+    posts.rejected.write.mode(quarantine_mode).parquet(quarantine_path + "/kind=posts")
     posts.release()
     comments = ingest_comments(only_communities(raw_comments, communities), posts.rows, lexicon, **comment_params)
     comments.rows = stage(spark, comments.rows, "comments-batch")
-    comments.rejected.write.mode("append").parquet(quarantine_path + "/kind=comments")
+    comments.rejected.write.mode(quarantine_mode).parquet(quarantine_path + "/kind=comments")
     comments.release()
 
     stored_posts = persist_merge(spark, posts_path, posts.rows, "post_id", POSTS, written_at, batch_is_staged=True)
@@ -168,10 +171,3 @@ def collection_report(communities: DataFrame, fetched: DataFrame, stored_posts:
     base = base.select("subreddit", *[F.coalesce(c, F.lit(0)).alias(c) for c in cols])
     return base.rollup("subreddit").agg(*[F.sum(c).cast("long").alias(c) for c in cols]) \
         .select("subreddit", *cols)
-
-
-def merged_tables(post_store: DataFrame, comment_store: DataFrame, posts: DataFrame, comments: DataFrame,
-                  written_at) -> tuple[DataFrame, DataFrame]:
-    """The merge as a pure function of stored tables and batches, without writing."""
-    return (merge_keyed(as_current(post_store, POSTS), posts, "post_id", POSTS, written_at),
-            merge_keyed(as_current(comment_store, COMMENTS), comments, "comment_id", COMMENTS, written_at))

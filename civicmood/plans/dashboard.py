@@ -58,8 +58,11 @@ def dashboard_panels(posts: DataFrame, comments: DataFrame, cities: DataFrame, s
     }
 
 
-def panel_sizes(panels: dict[str, DataFrame]) -> DataFrame:
-    """(panel, rows): computes every panel in one job and reports its row count."""
-    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("panel"), "rows")
-              for name, df in panels.items()]
-    return reduce(DataFrame.unionByName, counts)
+def panel_rows(panels: dict[str, DataFrame]) -> DataFrame:
+    """(panel, values): every row of every panel, its columns as JSON.
+
+    The filtered posts and comments themselves, which the panels are made from, are left out.
+    """
+    rows = [df.select(F.lit(name).alias("panel"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("values"))
+            for name, df in panels.items() if name not in ("posts", "comments")]
+    return reduce(DataFrame.unionByName, rows)

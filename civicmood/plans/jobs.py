@@ -21,7 +21,7 @@ from civicmood.operators.common import recent
 from civicmood.operators.filters import FilterSpec
 from civicmood.operators.sentiment import analyze_sentiment, score_text
 from civicmood.plans import collect as collecting
-from civicmood.plans.dashboard import dashboard_panels, panel_sizes
+from civicmood.plans.dashboard import dashboard_panels, panel_rows
 from civicmood.schemas import (CITIES, COMMENT_STORE, COMMENTS, LEXICON, POST_STORE, POSTS,
                                POST_COLUMNS, COMMENT_COLUMNS)
 from civicmood.session import ensure_utc, new_output_dir
@@ -118,7 +118,7 @@ def normalize_posts_job(spark, data_dir):
 
 def comments_for_posts_job(spark, data_dir):
     """Raw comments of posts accepted in the same run."""
-    accepted = collecting.accepted_posts(raw_listings(spark, data_dir)).rows
+    accepted = collecting.accepted_posts(raw_listings(spark, data_dir), reuse=False).rows
     return ingest.comments_for_posts(raw_comments(spark, data_dir), accepted)
 
 
@@ -138,14 +138,16 @@ def normalize_comments_job(spark, data_dir):
 
 
 def split_post_rejects_job(spark, data_dir):
-    """Normalized listing rows the posts table cannot accept, with a reason."""
-    _valid, rejected = ingest.split_post_rejects(ingest.normalize_posts(raw_listings(spark, data_dir)))
+    """Normalized listing rows the posts table cannot accept, with a reason; the valid rows are written beside."""
+    valid, rejected = ingest.split_post_rejects(ingest.normalize_posts(raw_listings(spark, data_dir)))
+    valid.write.parquet(new_output_dir(spark, "posts-valid"))
     return rejected
 
 
 def split_comment_rejects_job(spark, data_dir):
-    """Normalized comments the comments table cannot accept, with a reason."""
-    _valid, rejected = ingest.split_comment_rejects(ingest.normalize_comments(raw_comments(spark, data_dir)))
+    """Normalized comments the comments table cannot accept, with a reason; the valid rows are written beside."""
+    valid, rejected = ingest.split_comment_rejects(ingest.normalize_comments(raw_comments(spark, data_dir)))
+    valid.write.parquet(new_output_dir(spark, "comments-valid"))
     return rejected
 
 
@@ -167,8 +169,8 @@ def ingest_posts_job(spark, data_dir):
 
 
 def _ingested_comments(spark, data_dir):
-    posts = _ingested_posts(spark, data_dir)
-    out = collecting.ingest_comments(raw_comments(spark, data_dir), posts, lexicon(spark, data_dir))
+    posts = collecting.accepted_posts(raw_listings(spark, data_dir), reuse=False)
+    out = collecting.ingest_comments(raw_comments(spark, data_dir), posts.rows, lexicon(spark, data_dir))
     rows = collecting.stage(spark, out.rows, "comments-batch")
     _quarantine(spark, out.rejected, "comments")
     out.release()
@@ -191,11 +193,18 @@ def batch_city_summary_job(spark, data_dir):
     return summaries.batch_summary(_ingested_posts(spark, data_dir), by=("run_id", "subreddit"))
 
 
+def _report_written(written: DataFrame, name: str) -> None:
+    """Writes the number of batch rows that a merge stored, beside the merged table."""
+    written.groupBy().count().withColumnRenamed("count", "rows_written").write.parquet(
+        new_output_dir(written.sparkSession, name + "-written"))
+
+
 def upsert_posts_job(spark, data_dir):
     """post_store merged with every run's scored posts; the merged table as written."""
     path = _new_table(spark, post_store(spark, data_dir), POSTS, "posts")
     batch = _ingested_posts(spark, data_dir)
-    tables.persist_merge(spark, path, batch, "post_id", POSTS, WRITTEN_AT, batch_is_staged=True)
+    written = tables.persist_merge(spark, path, batch, "post_id", POSTS, WRITTEN_AT, batch_is_staged=True)
+    _report_written(written, "posts")
     return spark.read.schema(POSTS).parquet(path).select(POST_COLUMNS)
 
 
@@ -203,7 +212,8 @@ def upsert_comments_job(spark, data_dir):
     """comment_store merged with every run's scored comments; the merged table as written."""
     path = _new_table(spark, comment_store(spark, data_dir), COMMENTS, "comments")
     batch = _ingested_comments(spark, data_dir)
-    tables.persist_merge(spark, path, batch, "comment_id", COMMENTS, WRITTEN_AT, batch_is_staged=True)
+    written = tables.persist_merge(spark, path, batch, "comment_id", COMMENTS, WRITTEN_AT, batch_is_staged=True)
+    _report_written(written, "comments")
     return spark.read.schema(COMMENTS).parquet(path).select(COMMENT_COLUMNS)
 
 
@@ -232,9 +242,9 @@ def ingest_stream_job(spark, data_dir):
     comments_path = _new_table(spark, comment_store(spark, data_dir), COMMENTS, "comments")
     root = new_output_dir(spark, "stream")
     # A stream watches a folder or a glob; a glob also covers a single landed file.
-    landing, merger = ingest_stream(
+    *_, merger = ingest_stream(
         spark, _path(data_dir, "raw_listings") + "*", _path(data_dir, "raw_comments") + "*", posts_path, comments_path,
-        root + "/landed_comments", root + "/quarantine", root + "/checkpoint",
+        root + "/landed", root + "/quarantine", root + "/checkpoint",
         cities(spark, data_dir), lexicon(spark, data_dir), written_at=WRITTEN_AT)
     merger.awaitTermination()
     return spark.read.schema(POSTS).parquet(posts_path).select(POST_COLUMNS)
@@ -526,11 +536,11 @@ def most_negative_comments_job(spark, data_dir):
 
 
 def dashboard_refresh_job(spark, data_dir):
-    """Every dashboard panel for a one-month filter; returns rows per panel."""
+    """Every dashboard panel for a one-month filter; returns the rows of all panels."""
     spec = FilterSpec(as_of=AS_OF, days=30)
     panels = dashboard_panels(post_store(spark, data_dir), comment_store(spark, data_dir),
                               cities(spark, data_dir), spec)
-    sizes = collecting.stage(spark, panel_sizes(panels), "dashboard-panels")
+    sizes = collecting.stage(spark, panel_rows(panels), "dashboard-panels")
     panels["posts"].unpersist()
     panels["comments"].unpersist()
     return sizes

@@ -26,22 +26,32 @@ def _reader(spark: SparkSession, schema: StructType, fmt: str, stream: bool, opt
         opts["timestampFormat"] = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
     if fmt == "csv":
         # Header names must match the declared columns; bodies may span lines.
-        opts.update(header="true", enforceSchema="false", multiLine="true", escape='"',
+        # An unquoted empty field is NULL and a quoted one is '': no text equals the null mark.
+        opts.update(nullValue="\u0001", header="true", enforceSchema="false", multiLine="true", escape='"',
                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     opts.update(options or {})
     return reader.options(**opts)
 
 
+def _load(spark: SparkSession, path: str, schema: StructType, fmt: str, stream: bool, options: dict | None) -> DataFrame:
+    if fmt == "parquet" and not stream:
+        # Parquet would read a column that no file has as NULL.
+        absent = set(schema.names) - set(spark.read.options(**(options or {})).parquet(path).columns)
+        if absent:
+            raise ValueError(f"{path} lacks the columns {sorted(absent)}")
+    return _reader(spark, schema, fmt, stream, options).load(path)
+
+
 def load_listings(spark: SparkSession, path: str, fmt: str = "parquet", stream: bool = False,
                   options: dict | None = None) -> DataFrame:
     """Raw listing rows (one per sighting of a post in one listing of one run)."""
-    return _reader(spark, RAW_LISTINGS, fmt, stream, options).load(path)
+    return _load(spark, path, RAW_LISTINGS, fmt, stream, options)
 
 
 def load_comments(spark: SparkSession, path: str, fmt: str = "parquet", stream: bool = False,
                   options: dict | None = None) -> DataFrame:
     """Raw comment rows (one per comment per run); bodies keep their white space."""
-    return _reader(spark, RAW_COMMENTS, fmt, stream, options).load(path)
+    return _load(spark, path, RAW_COMMENTS, fmt, stream, options)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -1,13 +1,14 @@
 """Keep the posts and comments tables current as collection runs land.
 
-Two file streams with checkpoints in the shared folder:
+File streams with checkpoints in the shared folder:
 
-1. Comment files are appended, unchanged, to a landing table partitioned by
-   ``run_id`` (exactly-once file sink).
-2. Listing files drive the merge: each micro-batch holds whole runs (a run's
-   listings land as one file, after its comments), and ``foreachBatch`` runs
-   the batch collection job for those runs, reading their comments from the
-   landing table by ``run_id``.
+1. Listing files and comment files are appended, unchanged, to landing tables
+   partitioned by ``run_id`` (exactly-once file sinks).
+2. New rows in either landing table name their runs, and ``foreachBatch`` runs the
+   batch collection job for these runs, always over all that has landed of them.
+
+So a run whose comments come after its listings, or whose files are split over
+several micro-batches, is merged again as a whole once the rest is there.
 
 No watermark: a run may land late or twice and the tables still converge,
 because each key keeps the version with the newest ``fetched_at``. A
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from civicmood.plans.collect import collect
-from civicmood.schemas import RAW_COMMENTS
+from civicmood.schemas import RAW_COMMENTS, RAW_LISTINGS
 from civicmood.sources.files import ensure_table, load_comments, load_listings
 
 # Log of merged micro-batches and their runs, kept beside the stream checkpoint.
@@ -45,24 +46,28 @@ def ingest_stream(spark: SparkSession, listings_path: str, comments_path: str, p
                   comments_table_path: str, landing_path: str, quarantine_path: str, checkpoint: str,
                   communities: DataFrame, lexicon: DataFrame, fmt: str = "parquet", trigger=None,
                   written_at=None, max_files_per_trigger: int | None = None,
-                  **params) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the comment landing stream and the listing merge stream.
+                  **params) -> tuple[StreamingQuery, StreamingQuery, StreamingQuery]:
+    """Start the two landing streams and the merge stream.
 
     ``trigger`` is None or "availableNow" (process what has landed, then stop)
     or a processing-time interval such as "6 hours". ``written_at`` fixes the
     write time of merged rows; by default each micro-batch uses its own start
     time. Both tables at the paths must exist (see ``write_table``). The
     source paths are landing folders or glob patterns.
-    Returns (comments query, listings query).
+    Returns (comments query, listings query, merge query).
     """
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
-    comments = load_comments(spark, comments_path, fmt, stream=True, options=opts)
-    landing = (comments.writeStream.format("parquet").option("path", landing_path)
-               .partitionBy("run_id")
-               .option("checkpointLocation", checkpoint + "/comments").outputMode("append")
-               .trigger(**_trigger(trigger)).start())
+    landed = {"comments": (load_comments, comments_path, RAW_COMMENTS), "listings": (load_listings, listings_path, RAW_LISTINGS)}
+    landing = []
+    for name, (load, path, _) in landed.items():
+        target = f"{landing_path}/{name}"
+        _make_folder(spark, target)
+        landing.append(load(spark, path, fmt, stream=True, options=opts).writeStream.format("parquet").option("path", target)
+                       .partitionBy("run_id").option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append")
+                       .trigger(**_trigger(trigger)).start())
     if trigger is None or trigger == "availableNow":
-        landing.awaitTermination()
+        for query in landing:
+            query.awaitTermination()
 
     applied_log = checkpoint + "/applied"
 
@@ -73,18 +78,26 @@ def ingest_stream(spark: SparkSession, listings_path: str, comments_path: str, p
         if not applied.where(F.col("batch_id") == batch_id).isEmpty():
             return
         # The run ids of one micro-batch are a short list (a few runs per
-        # trigger); as a literal filter they prune the landing table, which
-        # is partitioned by run, to exactly these runs.
+        # trigger); as a literal filter they prune the landing tables, which
+        # are partitioned by run, to exactly these runs.
         runs = [r[0] for r in batch.select("run_id").distinct().collect()]
         if runs:
-            run_comments = spark.read.schema(RAW_COMMENTS).parquet(landing_path).where(F.col("run_id").isin(runs))
+            whole = {name: ensure_table(spark, f"{landing_path}/{name}", schema).where(F.col("run_id").isin(runs))
+                     for name, (_, _, schema) in landed.items()}
             stamp = written_at or datetime.now(timezone.utc)
-            collect(spark, batch, run_comments, lexicon, posts_path, comments_table_path, quarantine_path,
-                    stamp, communities, **params)
+            collect(spark, whole["listings"], whole["comments"], lexicon, posts_path, comments_table_path,
+                    f"{quarantine_path}/batch={batch_id}", stamp, communities, quarantine_mode="overwrite", **params)
         spark.createDataFrame([(batch_id, runs)], APPLIED).write.mode("append").parquet(applied_log)
 
-    listings = load_listings(spark, listings_path, fmt, stream=True, options=opts)
-    merger = (listings.writeStream.foreachBatch(merge_runs)
-              .option("checkpointLocation", checkpoint + "/listings")
+    changed = [spark.readStream.schema(schema).parquet(f"{landing_path}/{name}").select("run_id")
+               for name, (_, _, schema) in landed.items()]
+    merger = (changed[0].union(changed[1]).writeStream.foreachBatch(merge_runs)
+              .option("checkpointLocation", checkpoint + "/merges")
               .trigger(**_trigger(trigger)).start())
-    return landing, merger
+    return *landing, merger
+
+
+def _make_folder(spark: SparkSession, path: str) -> None:
+    """A stream can only watch a folder that exists, be it empty."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)

@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from civicmood.functions.text import clean_text_expr
 from civicmood.operators import tables
 from civicmood.plans import collect as collecting
 from civicmood.plans import jobs
@@ -35,14 +36,14 @@ def test_ingest_posts_keys_and_scores(spark, d):
     lex = jobs.lexicon(spark, d)
     lexd = {r.term: r.valence for r in lex.collect()}
     out = collecting.ingest_posts(jobs.raw_listings(spark, d), lex)
-    rows = out.rows.collect()
+    rows = out.rows.withColumn("cleaned", clean_text_expr(F.col("full_text"))).collect()
     out.release()
     con = duck("sf0.01")
     from civicmood.plans.jobs_sql import _accepted_ctes
     want = {(r[0], r[1]) for r in con.execute(f"WITH {_accepted_ctes()} SELECT run_id, post_id FROM accepted").fetchall()}
     assert {(r.run_id, r.post_id) for r in rows} == want and len(rows) == len(want)
     for r in rows:
-        expect = analyze(r.full_text, lexd)
+        expect = analyze(r.full_text, r.cleaned, lexd)
         expect["text_length"] = len(r.full_text)
         assert {k: getattr(r, k) for k in SENTIMENT} == expect, r.post_id
         assert r.created_date == (r.created_utc.date() if r.created_utc else None)
@@ -53,13 +54,13 @@ def test_ingest_comments_are_capped_and_scored(spark, d):
     lexd = {r.term: r.valence for r in lex.collect()}
     posts = collecting.ingest_posts(jobs.raw_listings(spark, d), lex)
     out = collecting.ingest_comments(jobs.raw_comments(spark, d), posts.rows, lex)
-    rows = out.rows.collect()
+    rows = out.rows.withColumn("cleaned", clean_text_expr(F.col("body"))).collect()
     out.release()
     posts.release()
     per_post = {}
     for r in rows:
         per_post[(r.run_id, r.post_id)] = per_post.get((r.run_id, r.post_id), 0) + 1
-        assert {k: getattr(r, k) for k in SENTIMENT[:5]} == {k: v for k, v in analyze(r.body, lexd).items()
+        assert {k: getattr(r, k) for k in SENTIMENT[:5]} == {k: v for k, v in analyze(r.body, r.cleaned, lexd).items()
                                                             if k in SENTIMENT[:5]}
     assert max(per_post.values()) <= 50
     assert len({(r.run_id, r.comment_id) for r in rows}) == len(rows)
@@ -117,8 +118,8 @@ def test_stream_equals_batch_and_survives_restart_and_replay(spark, d):
     listings_dir, comments_dir = root + "/landing/listings", root + "/landing/comments"
     raw_l, raw_c = jobs.raw_listings(spark, d), jobs.raw_comments(spark, d)
     runs = sorted(r.run_id for r in raw_l.select("run_id").distinct().collect())
-    # Land run by run, comments before listings, late runs last.
-    for run in runs:
+    # Land run by run, late runs last; comments of the first run come after its listings were merged.
+    for run in runs[1:]:
         raw_c.where(F.col("run_id") == run).coalesce(1).write.mode("append").parquet(comments_dir)
     cities, lex = jobs.cities(spark, d), jobs.lexicon(spark, d)
     posts_path = _table(spark, jobs.post_store(spark, d), POSTS, "post_id")
@@ -129,12 +130,13 @@ def test_stream_equals_batch_and_survives_restart_and_replay(spark, d):
     half = len(runs) // 2
     for run in runs[:half]:
         raw_l.where(F.col("run_id") == run).coalesce(1).write.mode("append").parquet(listings_dir)
-    _, q = ingest_stream(spark, communities=cities, lexicon=lex, written_at=WRITTEN, max_files_per_trigger=1, **paths)
+    *_, q = ingest_stream(spark, communities=cities, lexicon=lex, written_at=WRITTEN, max_files_per_trigger=1, **paths)
     q.awaitTermination()
+    raw_c.where(F.col("run_id") == runs[0]).coalesce(1).write.mode("append").parquet(comments_dir)
     # A restart picks up only what landed since, including a replay of an early run.
     for run in runs[half:] + runs[:1]:
         raw_l.where(F.col("run_id") == run).coalesce(1).write.mode("append").parquet(listings_dir)
-    _, q = ingest_stream(spark, communities=cities, lexicon=lex, written_at=WRITTEN, max_files_per_trigger=1, **paths)
+    *_, q = ingest_stream(spark, communities=cities, lexicon=lex, written_at=WRITTEN, max_files_per_trigger=1, **paths)
     q.awaitTermination()
     streamed_posts = spark.read.schema(POSTS).parquet(posts_path).select(POST_COLUMNS)
     streamed_comments = spark.read.schema(COMMENTS).parquet(comments_path).select(COMMENT_COLUMNS)
@@ -221,3 +223,46 @@ def test_json_lines_stream_has_the_same_rows(spark, d):
     q.awaitTermination()
     out = spark.read.schema(stream.schema).parquet(root + "/out")
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
+
+
+def test_comments_without_an_id_all_reach_the_rejects(spark, d):
+    raw = jobs.raw_comments(spark, d).where("id is not null and length(trim(body)) > 20")
+    post = raw.select("run_id", "post_id", "subreddit").first()
+    one = raw.where((F.col("run_id") == post.run_id) & (F.col("post_id") == post.post_id)).limit(1)
+    lost = one.withColumn("id", F.lit(None).cast("string"))
+    rows = one.union(lost.withColumn("position", F.lit(901).cast("long"))).union(lost.withColumn("position", F.lit(902).cast("long")))
+    out = collecting.ingest_comments(rows.union(rows), one.select("run_id", "post_id"), jobs.lexicon(spark, d))
+    assert out.rejected.count() == 2
+    assert out.rows.count() == 1
+    out.release()
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark, d):
+    root = _scratch()
+    good = jobs.raw_listings(spark, d)
+    good.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("escape", '"').option("header", "true") \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(root + "/csv")
+    back = files.load_listings(spark, root + "/csv", "csv")
+    assert back.where("selftext = ''").count() == good.where("selftext = ''").count() > 0
+    assert back.exceptAll(good).count() == 0
+
+
+def test_a_file_without_a_declared_column_fails(spark, d):
+    root = _scratch()
+    jobs.raw_listings(spark, d).drop("score").write.parquet(root + "/in")
+    with pytest.raises(ValueError, match="score"):
+        files.load_listings(spark, root + "/in")
+
+
+def test_a_moved_row_empties_its_old_date_only(spark, d):
+    store = stores.as_current(jobs.comment_store(spark, d), COMMENTS).limit(40).cache()
+    path = _scratch() + "/t"
+    moved = store.orderBy("comment_id").limit(1).withColumns(
+        {"created_utc": F.to_timestamp(F.lit("1999-01-01 00:00:00")), "created_date": F.to_date(F.lit("1999-01-01"))})
+    tables.write_table(store.join(moved.select("comment_id"), "comment_id", "left_anti").select(store.columns).union(moved.select(store.columns)), path)
+    batch = store.orderBy("comment_id").limit(1).withColumn("fetched_at", F.to_timestamp(F.lit("2030-01-01 00:00:00")))
+    written = tables.persist_merge(spark, path, batch, "comment_id", COMMENTS, WRITTEN)
+    after = spark.read.schema(COMMENTS).parquet(path)
+    assert written.count() == 1
+    assert after.count() == store.count() == after.select("comment_id").distinct().count()
+    assert after.where("created_date = '1999-01-01'").count() == 0

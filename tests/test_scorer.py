@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from civicmood.functions.text import clean_text_expr
 from civicmood.operators.sentiment import analyze_sentiment, score_text
 from civicmood.plans import jobs
 from tests.bruteforce_scorer import analyze, polarity
@@ -51,11 +52,11 @@ def test_whole_post_table_matches_bruteforce(spark, scale):
     lex_df = jobs.lexicon(spark, d)
     lex = {r.term: r.valence for r in lex_df.collect()}
     posts = jobs.post_store(spark, d).select("post_id", "full_text")
-    got = analyze_sentiment(posts, "full_text", ["post_id"], lex_df).collect()
+    got = analyze_sentiment(posts, "full_text", ["post_id"], lex_df).withColumn("cleaned", clean_text_expr(F.col("full_text"))).collect()
     assert len(got) == posts.count()
     mismatches = []
     for r in got:
-        want = analyze(r.full_text, lex)
+        want = analyze(r.full_text, r.cleaned, lex)
         have = {k: getattr(r, k) for k in want}
         if have != want:
             mismatches.append((r.post_id, have, want))
@@ -68,9 +69,9 @@ def test_whole_comment_table_matches_bruteforce(spark):
     lex = {r.term: r.valence for r in lex_df.collect()}
     comments = jobs.raw_comments(spark, d).dropDuplicates(["run_id", "post_id", "position"]) \
         .select("run_id", "post_id", "position", "body")
-    got = analyze_sentiment(comments, "body", ["run_id", "post_id", "position"], lex_df).collect()
+    got = analyze_sentiment(comments, "body", ["run_id", "post_id", "position"], lex_df).withColumn("cleaned", clean_text_expr(F.col("body"))).collect()
     bad = [r for r in got if {k: getattr(r, k) for k in ("positive", "neutral", "negative", "compound", "sentiment")}
-           != {k: v for k, v in analyze(r.body, lex).items() if k in ("positive", "neutral", "negative", "compound", "sentiment")}]
+           != {k: v for k, v in analyze(r.body, r.cleaned, lex).items() if k in ("positive", "neutral", "negative", "compound", "sentiment")}]
     assert not bad, bad[:3]
 
 

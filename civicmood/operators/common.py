@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmood.session import checkpoint_root
+from civicmood.session import new_output_dir
 
 # Dimension tables (cities, lexicon) are broadcast only below this many rows;
 # above it the join falls back to a shuffle.
@@ -58,30 +58,32 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Every row with its 1-based place in ``order``, without a single-partition window.
 
-    Rows are range-partitioned and sorted; a row's place is its offset within
-    its partition plus the sizes of the partitions before it. The sorted rows
-    are checkpointed to the shared folder so that both passes see the same
-    partitions. ``order`` must be a total order (end it with a key).
+    ``order`` reads only the columns ``keys``, and only these are sorted: they are
+    range-partitioned, and a place is the offset within its partition plus the
+    sizes of the partitions before it. The sorted keys are written to the shared
+    folder, so that every pass sees the same partitions. Rows then take their
+    place by a join on the keys; rows of equal keys share out neighbouring places.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ided = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-            .withColumn("_rid", F.monotonically_increasing_id())
-            .checkpoint(eager=True))
-    ided = ided.withColumn("_part", F.shiftright("_rid", 33)) \
-        .withColumn("_local", F.col("_rid").bitwiseAND((1 << 33) - 1))
+    places = (df.select(*keys).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .select(F.struct(*keys).alias("_at"), F.monotonically_increasing_id().alias("_rid")))
+    path = new_output_dir(spark, "places")
+    places.write.parquet(path)
+    places = spark.read.schema(places.schema).parquet(path).withColumn("_part", F.shiftright("_rid", 33))
     # One row per partition: the offsets are a running sum over a tiny frame,
     # broadcast back with a bound of the partition count.
-    sizes = ided.groupBy("_part").count()
+    sizes = places.groupBy("_part").count()
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-    ranked = ided.join(F.broadcast(offsets), "_part") \
-        .withColumn(rank_col, (F.col("_offset") + F.col("_local") + 1).cast("long"))
-    return ranked.drop("_rid", "_part", "_local", "_offset")
+    place = F.col("_offset") + F.col("_rid").bitwiseAND((1 << 33) - 1)
+    first = places.join(F.broadcast(offsets), "_part").groupBy("_at").agg(F.min(place).alias("_first"))
+    copy = F.row_number().over(Window.partitionBy("_at").orderBy(F.xxhash64(*df.columns)))
+    ranked = df.withColumn("_at", F.struct(*keys)).withColumn("_copy", copy).join(first, "_at")
+    return ranked.select(*df.columns, (F.col("_first") + F.col("_copy")).cast("long").alias(rank_col))
 
 
 def newest_first(key: str) -> list[Column]:

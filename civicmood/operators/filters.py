@@ -131,9 +131,10 @@ def filter_source(posts: DataFrame, sources=None) -> DataFrame:
 
 
 def _all(tests: list[Column]) -> Column:
+    # Plain conditions, so that Parquet can use them; where() drops NULL results.
     out = F.lit(True)
     for t in tests:
-        out = out & F.coalesce(t, F.lit(False))
+        out = out & t
     return out
 
 
@@ -141,8 +142,8 @@ def _source_test(df: DataFrame, spec: FilterSpec) -> Column:
     if spec.sources is None:
         # Every non-NULL source present: rows with a source pass; if no row has
         # one, the list of choices is empty and no source filter applies.
-        # Evaluated once as a scalar subquery, not per row.
-        any_source = df.agg(F.count("source") > 0).scalar()
+        # Evaluated once as a scalar subquery that stops at the first such row.
+        any_source = df.select("source").where(F.col("source").isNotNull()).limit(1).agg(F.count("source") > 0).scalar()
         return F.col("source").isNotNull() | ~any_source
     if len(spec.sources) == 0:
         return F.lit(True)
@@ -186,11 +187,12 @@ def filter_coverage(posts: DataFrame, cities: DataFrame, spec: FilterSpec) -> Da
     """One row: ``shown`` (rows of ``filter_posts``) and ``considered`` (first pass).
 
     The first pass applies each control only when it is set and ignores
-    sources. Both counts come from one aggregate over one scan.
+    sources. Both counts come from one aggregate; only the default source
+    choice looks at the table once more, for a first row with a source.
     """
     df = backfill_bucket(recent(posts, spec.as_of, spec.days))
     first = df.where(_all(_post_tests(spec, conditional=True)))
-    flagged = first.withColumn("_full", _all(_post_tests(spec, conditional=False)))
+    flagged = first.withColumn("_full", F.coalesce(_all(_post_tests(spec, conditional=False)), F.lit(False)))
     passed = flagged.where("_full")
     flagged = flagged.withColumn("_shown", F.col("_full") & F.coalesce(_source_test(passed, spec), F.lit(False)))
     return flagged.agg(F.count_if("_shown").alias("shown"), F.count(F.lit(1)).alias("considered"))

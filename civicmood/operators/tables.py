@@ -41,7 +41,14 @@ def stamp_batch(batch: DataFrame, target: StructType, written_at) -> DataFrame:
     return batch.select(cols)
 
 
-def merge_keyed(current: DataFrame, batch: DataFrame, key: str, target: StructType,
+def newest_version(rows: DataFrame, key: str) -> DataFrame:
+    """The row of each key that a merge of ``rows`` would keep, so that only it needs scoring."""
+    w = Window.partitionBy(key).orderBy(F.col("fetched_at").desc_nulls_last(), F.col("run_id").desc_nulls_last(),
+                                        F.xxhash64(*rows.columns).desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def merge_keyed(current: DataFrame,batch: DataFrame, key: str, target: StructType,
                 written_at, keep_origin: bool = False) -> DataFrame:
     """One row per key of either input, from its newest version.
 
@@ -168,7 +175,7 @@ def scan_newest(df: DataFrame, key: str, limit: int | None = None) -> DataFrame:
     order = newest_first(key)
     if limit:
         return top_k(df, order, limit)
-    return global_rank(df, order)
+    return global_rank(df, ["created_utc", key], order)
 
 
 def repair_comment_communities(comments: DataFrame, posts: DataFrame) -> DataFrame:

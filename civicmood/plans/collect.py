@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civicmood.operators import ingest
 from civicmood.operators.common import broadcast_if_small
 from civicmood.operators.sentiment import analyze_sentiment
-from civicmood.operators.tables import persist_merge
+from civicmood.operators.tables import newest_version, persist_merge
 from civicmood.schemas import COMMENTS, POSTS
 from civicmood.session import new_output_dir
 
@@ -35,12 +35,13 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 @dataclass
 class Ingested:
-    """Scored rows ready to merge, rows set aside with a reason, and the pre-reject count base."""
+    """Scored rows ready to merge, rows set aside with a reason, the pre-reject count base, and every run's accepted rows."""
 
     rows: DataFrame
     rejected: DataFrame
     fetched: DataFrame | None = None
     cached: list = field(default_factory=list)
+    accepted: DataFrame | None = None
 
     def release(self) -> None:
         """Drop the cached scorer input once the scored rows have been written."""
@@ -82,22 +83,30 @@ def accepted_posts(raw_listings: DataFrame, limit: int = ingest.DEFAULT_LIMIT,
 
 def ingest_posts(raw_listings: DataFrame, lexicon: DataFrame, limit: int = ingest.DEFAULT_LIMIT,
                  min_length: int = ingest.DEFAULT_MIN_LENGTH,
-                 base_url: str = ingest.DEFAULT_BASE_URL) -> Ingested:
+                 base_url: str = ingest.DEFAULT_BASE_URL, newest_only: bool = False) -> Ingested:
     """Each run's listing rows as scored post rows, one per accepted post per run.
 
     The scorer is keyed like the dedup window, so it adds no shuffle of texts.
+    With ``newest_only``, for rows that go into a merge, a post seen in several runs
+    is scored once, in its newest version.
     """
     acc = accepted_posts(raw_listings, limit, min_length, base_url)
-    scored = analyze_sentiment(acc.rows, "full_text", ["run_id", "subreddit", "post_id"], lexicon)
+    rows, key, cached = acc.rows, ["run_id", "subreddit", "post_id"], acc.cached
+    if newest_only:
+        rows, key = _scorer_input(newest_version(rows, "post_id")), ["post_id"]
+        cached = [*cached, rows]
+    scored = analyze_sentiment(rows, "full_text", key, lexicon)
     scored = scored.withColumn("created_date", F.to_date("created_utc"))
-    return Ingested(scored, acc.rejected, acc.fetched, acc.cached)
+    return Ingested(scored, acc.rejected, acc.fetched, cached, acc.rows)
 
 
 def ingest_comments(raw_comments: DataFrame, accepted: DataFrame, lexicon: DataFrame,
                     n: int = ingest.DEFAULT_COMMENTS_PER_POST, min_length: int = ingest.DEFAULT_MIN_LENGTH,
-                    base_url: str = ingest.DEFAULT_BASE_URL) -> Ingested:
+                    base_url: str = ingest.DEFAULT_BASE_URL, newest_only: bool = False) -> Ingested:
     """Each run's comments of accepted posts as scored rows, at most ``n`` per post.
 
+    ``newest_only`` scores one version of each comment, as for posts.
+
     The top-N comes before the semi join to accepted posts: it keeps whole
     groups or none, so the result is the same, and its window keeps at most
     ``n`` rows per post in each task before the shuffle. The semi join and
@@ -109,9 +118,13 @@ def ingest_comments(raw_comments: DataFrame, accepted: DataFrame, lexicon: DataF
     kept = ingest.newest_fetch_per_comment(ingest.comments_for_posts(top, accepted))
     normalized = _scorer_input(ingest.normalize_comments(kept, base_url, keep=("position",)))
     valid, rejected = ingest.split_comment_rejects(normalized)
-    scored = analyze_sentiment(valid, "body", ["run_id", "post_id", "position"], lexicon).drop("position")
+    key, cached = ["run_id", "post_id", "position"], [normalized]
+    if newest_only:
+        valid, key = _scorer_input(newest_version(valid, "comment_id")), ["comment_id"]
+        cached.append(valid)
+    scored = analyze_sentiment(valid, "body", key, lexicon).drop("position")
     scored = scored.withColumn("created_date", F.to_date("created_utc"))
-    return Ingested(scored, rejected.drop("position"), cached=[normalized])
+    return Ingested(scored, rejected.drop("position"), cached=cached)
 
 
 def only_communities(df: DataFrame, communities: DataFrame) -> DataFrame:
@@ -137,12 +150,13 @@ def collect(spark: SparkSession, raw_listings: DataFrame, raw_comments: DataFram
     """
     post_params = {k: params[k] for k in ("limit", "min_length", "base_url") if k in params}
     comment_params = {k: params[k] for k in ("n", "min_length", "base_url") if k in params}
-    posts = ingest_posts(only_communities(raw_listings, communities), lexicon, **post_params)
+    posts = ingest_posts(only_communities(raw_listings, communities), lexicon, newest_only=True, **post_params)
     posts.rows = stage(spark, posts.rows, "posts-batch")
     fetched = stage(spark, posts.fetched.select("subreddit"), "posts-fetched")
+    accepted = stage(spark, posts.accepted.select("run_id", "post_id"), "posts-accepted")
     posts.rejected.write.mode(quarantine_mode).parquet(quarantine_path + "/kind=posts")
     posts.release()
-    comments = ingest_comments(only_communities(raw_comments, communities), posts.rows, lexicon, **comment_params)
+    comments = ingest_comments(only_communities(raw_comments, communities), accepted, lexicon, newest_only=True, **comment_params)
     comments.rows = stage(spark, comments.rows, "comments-batch")
     comments.rejected.write.mode(quarantine_mode).parquet(quarantine_path + "/kind=comments")
     comments.release()

@@ -155,8 +155,8 @@ def _quarantine(spark, rejected: DataFrame, name: str) -> None:
     rejected.write.parquet(new_output_dir(spark, name + "-rejected"))
 
 
-def _ingested_posts(spark, data_dir):
-    out = collecting.ingest_posts(raw_listings(spark, data_dir), lexicon(spark, data_dir))
+def _ingested_posts(spark, data_dir, newest_only=False):
+    out = collecting.ingest_posts(raw_listings(spark, data_dir), lexicon(spark, data_dir), newest_only=newest_only)
     rows = collecting.stage(spark, out.rows, "posts-batch")
     _quarantine(spark, out.rejected, "posts")
     out.release()
@@ -168,9 +168,9 @@ def ingest_posts_job(spark, data_dir):
     return _ingested_posts(spark, data_dir)
 
 
-def _ingested_comments(spark, data_dir):
+def _ingested_comments(spark, data_dir, newest_only=False):
     posts = collecting.accepted_posts(raw_listings(spark, data_dir), reuse=False)
-    out = collecting.ingest_comments(raw_comments(spark, data_dir), posts.rows, lexicon(spark, data_dir))
+    out = collecting.ingest_comments(raw_comments(spark, data_dir), posts.rows, lexicon(spark, data_dir), newest_only=newest_only)
     rows = collecting.stage(spark, out.rows, "comments-batch")
     _quarantine(spark, out.rejected, "comments")
     out.release()
@@ -202,7 +202,7 @@ def _report_written(written: DataFrame, name: str) -> None:
 def upsert_posts_job(spark, data_dir):
     """post_store merged with every run's scored posts; the merged table as written."""
     path = _new_table(spark, post_store(spark, data_dir), POSTS, "posts")
-    batch = _ingested_posts(spark, data_dir)
+    batch = _ingested_posts(spark, data_dir, newest_only=True)
     written = tables.persist_merge(spark, path, batch, "post_id", POSTS, WRITTEN_AT, batch_is_staged=True)
     _report_written(written, "posts")
     return spark.read.schema(POSTS).parquet(path).select(POST_COLUMNS)
@@ -211,7 +211,7 @@ def upsert_posts_job(spark, data_dir):
 def upsert_comments_job(spark, data_dir):
     """comment_store merged with every run's scored comments; the merged table as written."""
     path = _new_table(spark, comment_store(spark, data_dir), COMMENTS, "comments")
-    batch = _ingested_comments(spark, data_dir)
+    batch = _ingested_comments(spark, data_dir, newest_only=True)
     written = tables.persist_merge(spark, path, batch, "comment_id", COMMENTS, WRITTEN_AT, batch_is_staged=True)
     _report_written(written, "comments")
     return spark.read.schema(COMMENTS).parquet(path).select(COMMENT_COLUMNS)

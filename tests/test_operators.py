@@ -197,12 +197,20 @@ def test_top_lists(spark):
 
 def test_global_rank_matches_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("a"), F.col("id").alias("b")).repartition(5)
-    ranked = global_rank(df, [F.col("a").desc(), F.col("b").asc()])
+    ranked = global_rank(df, ["a", "b"], [F.col("a").desc(), F.col("b").asc()])
     got = sorted((r.rank, r.a, r.b) for r in ranked.collect())
     want = sorted(((a, b) for a, b in ((i % 97, i) for i in range(5000))), key=lambda t: (-t[0], t[1]))
     assert got == [(i + 1, a, b) for i, (a, b) in enumerate(want)]
 
 
+def test_global_rank_places_repeated_and_null_keys(spark):
+    df = spark.createDataFrame([(3, "x", "p"), (3, "x", "q"), (None, "y", "r"), (None, None, "s"), (5, "z", "t"), (3, "x", "p")],
+                               "a int, b string, c string")
+    ranked = global_rank(df, ["a", "b"], [F.col("a").desc_nulls_last(), F.col("b").asc()]).collect()
+    assert sorted(r.rank for r in ranked) == [1, 2, 3, 4, 5, 6]
+    assert {r.rank: r.c for r in ranked if r.a != 3} == {1: "t", 5: "s", 6: "r"}
+
+
 def test_table_stats_empty(spark):
     r = tables.table_stats(spark.createDataFrame([], POST_STORE), spark.createDataFrame([], COMMENT_STORE)).first()
     assert (r.total_posts, r.total_comments, r.earliest_post, r.subreddit_count) == (0, 0, None, 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from civicmood.operators import filters
+from civicmood.operators.filters import FilterSpec
 from civicmood.plans import collect as collecting
 from civicmood.plans import jobs
 from tests.conftest import data_dir
@@ -33,6 +35,22 @@ def test_time_window_is_pushed_to_the_scan(spark):
     assert "GreaterThanOrEqual(created_utc" in plan
 
 
+def test_filter_conditions_are_pushed_to_the_scan(spark):
+    d = data_dir("sf0.001")
+    spec = FilterSpec(as_of=jobs.AS_OF, subreddits=("harborview", "x"), min_score=5, labels=("Positive", "Neutral"), sources=())
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = _plan(filters.filter_posts(jobs.post_store(spark, d), jobs.cities(spark, d), spec))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters"):]
+    for part in ("In(subreddit, [", "GreaterThanOrEqual(score,5)", "In(sentiment, ["):
+        assert part in pushed
+
+
+def test_rank_sorts_only_time_and_key(spark):
+    plan = _plan(jobs.latest_posts_job(spark, data_dir("sf0.001")))
+    assert "rangepartitioning" not in plan
+
+
 def test_column_pruning_reaches_the_scan(spark):
     d = data_dir("sf0.001")
     plan = _plan(jobs.city_ranking_job(spark, d))

@@ -4,7 +4,8 @@ Texts that pass the counting rules are described by a vector of transformed stat
 Per language and source, the minimum covariance determinant is approached by
 concentration steps: estimate center and covariance from the closest three quarters of
 the documents, measure distances anew, repeat. Documents too far from the center by
-their Mahalanobis distance are rejected.
+their Mahalanobis distance are rejected. Small groups are measured by their language's
+estimates, or else by those of all documents.
 """
 
 from __future__ import annotations
@@ -12,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmood.llm.common import staged
+from civicmood.llm.common import SMALL_ROWS, staged
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 FEATURES = 4
 CORE = 0.75  # share of a group that the estimates rest on
 STEPS = 3
-LEAST_ROWS = 100  # smaller groups have no reliable covariance; their documents are kept
+LEAST_ROWS = 100  # smaller groups have no reliable covariance of their own
+SPREAD = (1.0, 0.05, 0.03, 0.05)  # usual deviations of x0 .. x3, for what a table of fewer rows cannot tell
 MEDIAN = 3.357  # median of the chi-square distribution with 4 degrees of freedom
 CUTOFF = 150.0  # squared distance, far beyond its 0.999999 quantile, as text statistics have long tails
 RIDGE = 0.01
@@ -100,31 +102,57 @@ def _whitened(moments: DataFrame) -> DataFrame:
     return out.select("group", *[f"m{i}" for i in range(FEATURES)], *[f"w{i}{j}" for i in range(FEATURES) for j in range(i + 1)])
 
 
+def _measures(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which group's estimates judge each row, as (groups, group), and which rows each of them rests on, as (groups, group, own).
+
+    Rows are judged by the first of their groups that has ``LEAST_ROWS`` rows, or else by
+    the last one. ``own`` is the weight of its data, below 1 if it is small as well.
+    """
+    sizes = staged(rows.groupBy("groups").count(), "group_sizes")
+    members = sizes.select("groups", "count", F.posexplode("groups").alias("level", "group"))
+    totals = members.groupBy("group").agg(F.least(F.sum("count") / LEAST_ROWS, F.lit(1.0)).alias("own"))
+    members = members.join(totals, "group")
+    fit = (F.col("own") == 1) | (F.col("level") == F.size("groups") - 1)
+    judges = staged(members.where(fit).groupBy("groups").agg(F.min_by("group", "level").alias("group")), "judging_groups")
+    return judges, staged(members.join(judges.select("group").distinct(), "group", "left_semi").select("groups", "group", "own"), "resting_groups")
+
+
 def robust_distances(rows: DataFrame) -> DataFrame:
-    """Adds ``distance`` to rows of (group, x0 .. x3): squared, scaled so that a group's median is that of a normal one.
+    """Adds ``distance`` to rows of (groups, x0 .. x3): squared, scaled so that a group's median is that of a normal one.
 
-    Null in groups of fewer than ``LEAST_ROWS`` rows.
+    ``groups`` names the groups of a row from the narrowest to the one that holds all rows.
     """
-    quartiles = rows.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), *[
-        F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(FEATURES)]).where(F.col("rows") >= LEAST_ROWS)
-    scaled = rows.join(staged(quartiles, "quartiles"), "group", "left")
-    z = [((F.col(f"x{i}") - F.col(f"q{i}")[1]) / F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(1e-3))).alias(f"z{i}")
-         for i in range(FEATURES)]
-    scaled = scaled.select(*rows.columns, *z)
-    known = scaled.where(F.col("z0").isNotNull()).select("group", *[f"z{i}" for i in range(FEATURES)])
-    estimates = quartiles.select("group", *[F.lit(0.0).alias(f"m{i}") for i in range(FEATURES)], *[
+    judges, rests = _measures(rows)
+    few = judges.count() <= SMALL_ROWS
+
+    def held(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if few else table
+
+    x, z = [f"x{i}" for i in range(FEATURES)], [f"z{i}" for i in range(FEATURES)]
+    known = rows.select("groups", *x).join(held(rests), "groups").drop("groups")
+    quartiles = known.groupBy("group").agg(F.first("own").alias("own"), *[
+        F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, c in enumerate(x)])
+    scales = staged(quartiles.select("group", *[F.col(f"q{i}")[1].alias(f"q{i}") for i in range(FEATURES)], *[
+        F.greatest(F.col("own") * (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349 + (1 - F.col("own")) * SPREAD[i], F.lit(1e-3)).alias(f"s{i}")
+        for i in range(FEATURES)]), "scales")
+    scaled = [((F.col(f"x{i}") - F.col(f"q{i}")) / F.col(f"s{i}")).alias(f"z{i}") for i in range(FEATURES)]
+    known = known.join(held(scales), "group").select("group", "own", *scaled)
+    estimates = scales.select("group", *[F.lit(0.0).alias(f"m{i}") for i in range(FEATURES)], *[
         F.lit(float(i == j)).alias(f"w{i}{j}") for i in range(FEATURES) for j in range(i + 1)])
+    own = F.first("own")
     for _ in range(STEPS):
-        measured = _distance(known, estimates)
+        measured = _distance(known, held(estimates))
         edges = measured.groupBy("group").agg(F.percentile_approx("d", CORE).alias("edge"))
-        core = measured.join(edges, "group").where(F.col("d") <= F.col("edge"))
-        moments = core.groupBy("group").agg(*[F.avg(f"z{i}").alias(f"m{i}") for i in range(FEATURES)], *[
-            F.covar_pop(f"z{i}", f"z{j}").alias(f"c{i}{j}") for i in range(FEATURES) for j in range(i + 1)])
+        core = measured.join(held(edges), "group").where(F.col("d") <= F.col("edge"))
+        moments = core.groupBy("group").agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(z)], *[
+            (own * F.covar_pop(z[i], z[j]) + (1 - own) * float(i == j)).alias(f"c{i}{j}") for i in range(FEATURES) for j in range(i + 1)])
         estimates = staged(_whitened(moments), "estimates")
-    middle = _distance(known, estimates).groupBy("group").agg(F.greatest(F.percentile_approx("d", 0.5), F.lit(1e-6)).alias("middle"))
-    last = staged(estimates.join(middle, "group"), "estimates")
+    middle = _distance(known, held(estimates)).groupBy("group").agg(
+        F.greatest(own * F.percentile_approx("d", 0.5) + (1 - own) * MEDIAN, F.lit(1e-6)).alias("middle"))
+    last = staged(judges.join(estimates, "group").join(middle, "group").join(scales, "group").drop("group"), "estimates")
+    judged = rows.join(held(last), "groups").select(*rows.columns, "middle", *scaled, *[c for c in last.columns if c[0] in "mw" and c != "middle"])
     parts = [sum(F.col(f"w{i}{j}") * (F.col(f"z{j}") - F.col(f"m{j}")) for j in range(i + 1)) for i in range(FEATURES)]
-    return scaled.join(last, "group", "left").select(*rows.columns, (sum(p * p for p in parts) * MEDIAN / F.col("middle")).alias("distance"))
+    return judged.select(*rows.columns, (sum(p * p for p in parts) * MEDIAN / F.col("middle")).alias("distance"))
 
 
 def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -137,9 +165,10 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """
     stats = text_statistics(docs).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-    stats = staged(stats.withColumn("group", F.to_json(F.struct("lang", "source"))), "text_statistics")
+    groups = F.array(F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang", F.lit("").alias("any"))), F.lit(""))
+    stats = staged(stats.withColumn("groups", groups), "text_statistics")
     passed = robust_distances(stats.where(~F.col("base_failed")))
-    judged = passed.withColumn("kept", F.coalesce(F.col("distance") <= cutoff, F.lit(True))).unionByName(
+    judged = passed.withColumn("kept", F.col("distance") <= cutoff).unionByName(
         stats.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)}))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
 

@@ -45,5 +45,23 @@ def test_outliers_are_rejected_and_clean_texts_kept(spark):
     assert sum(r["kept"] for r in got if r["doc_id"] < 1000) >= 396
 
 
+def test_small_groups_are_judged_too(spark):
+    rng = np.random.default_rng(2)
+    vocabulary = ["".join(rng.choice(["ka", "lo", "mi", "tu", "re"], rng.integers(1, 4))) for _ in range(400)]
+
+    def rows(first, count, lang, source):
+        texts = [" ".join(rng.choice(vocabulary, rng.integers(40, 400))) for _ in range(count)]
+        return [(first + i, text, lang, source) for i, text in enumerate(texts)] + [
+            (first + 10_000, " ".join(w + "$%&#" for w in rng.choice(vocabulary, 200)), lang, source)]
+
+    # Small sources of a large language and a small language; then a table that is small as a whole.
+    large = [row for i in range(12) for row in rows(100 * i, 15, "aa", f"s{i}")] + rows(5000, 15, "bb", None)
+    for table in (large, rows(0, 8, None, None)):
+        got = quality.judge_quality(spark.createDataFrame(table, "doc_id long, text string, lang string, source string")).collect()
+        assert len(got) == len(table) and all(r["distance"] is not None for r in got)
+        assert not any(r["kept"] for r in got if r["doc_id"] >= 10_000)
+        assert sum(not r["kept"] for r in got if r["doc_id"] < 10_000) <= 2
+
+
 def test_empty_table(spark):
     assert quality.judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0

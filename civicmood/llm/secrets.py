@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from civicmood.llm.common import staged
 
 VALUE = r"[A-Za-z0-9_+/-]{16,}"
+LAST_WORD = r"(?<!\p{L})(\p{L}++)[^\p{L}]*+$"
 NUMBERS = ["length", "digits", "capitals", "changes", "different", "covered", "path"]
 
 
@@ -24,18 +25,25 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, place, value, before, after): candidates with their word number and neighbouring words.
 
     ``before`` is the nearest run of letters ahead of the value, be it in the same word
-    (``password=...``) or one of the two before. Null texts have no candidate.
+    (``password=...``) or one of the two before. A word without spaces inside, such as
+    a link or minified JSON, has a candidate for each of its runs. Null texts have none.
     """
     words = docs.select("doc_id", F.split("text", r"\s+").alias("words"))
     word = F.col("words")
     hits = F.filter(F.sequence(F.lit(0), F.size(word) - 1), lambda i: (F.length(F.get(word, i)) >= 16) & F.get(word, i).rlike(r"\d") & F.get(word, i).rlike(VALUE))
     near = F.transform(hits, lambda i: F.struct(i.alias("place"), F.get(word, i).alias("own"), F.concat_ws(
         " ", F.when(i > 1, F.get(word, F.greatest(i - 2, F.lit(0)))), F.when(i > 0, F.get(word, F.greatest(i - 1, F.lit(0))))).alias("ahead"), F.get(word, i + 1).alias("next")))
-    found = words.select("doc_id", F.explode(near).alias("c")).select("doc_id", "c.*")
-    value = F.regexp_extract("own", f"({VALUE})", 1)
-    ahead = F.concat_ws(" ", "ahead", F.regexp_extract("own", f"^(.*?){VALUE}", 1))
-    return found.select("doc_id", "place", value.alias("value"), F.lower(F.regexp_extract(ahead, r"(\p{L}+)[^\p{L}]*$", 1)).alias("before"),
-                        F.lower(F.regexp_extract(F.coalesce("next", F.lit("")), r"(\p{L}+)", 1)).alias("after")).where(F.col("value").rlike(r"\d"))
+    found = words.select("doc_id", F.explode(near).alias("c")).select(
+        "doc_id", "c.*", F.regexp_extract_all("c.own", F.lit(f"({VALUE})"), F.lit(1)).alias("runs"), F.split("c.own", VALUE).alias("gaps"))
+    # The last letters of the run before and the gap after it; where these have none, those of an earlier run.
+    names = F.transform("runs", lambda _, i: F.regexp_extract(F.concat(F.coalesce(F.get("runs", i - 1), F.lit("")), F.get("gaps", i)), LAST_WORD, 1))
+    found = found.withColumn("names", names)
+    earlier = F.get(F.reverse(F.filter(F.slice("names", 1, F.col("i") + 1), lambda name: name != "")), F.lit(0))
+    own = F.get("names", F.col("i"))
+    found = found.select("*", F.posexplode("runs").alias("i", "value")).where(F.col("value").rlike(r"\d"))
+    before = F.when(own != "", own).otherwise(F.coalesce(earlier, F.regexp_extract("ahead", LAST_WORD, 1)))
+    return found.select("doc_id", "place", "value", F.lower(before).alias("before"),
+                        F.lower(F.regexp_extract(F.coalesce("next", F.lit("")), r"(\p{L}+)", 1)).alias("after"))
 
 
 def common_words(docs: DataFrame, least: int = 20) -> DataFrame:

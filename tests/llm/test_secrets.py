@@ -14,6 +14,15 @@ def test_candidates_and_their_neighbours(spark):
     assert got == [(1, 3, "0a1b2c3d4e5f60718293", "token", "now"), (2, 0, "12345678abcdefgh", "password", "")]
 
 
+def test_every_run_of_a_word_is_a_candidate(spark):
+    first, second = "0a1b2c3d4e5f6071829300", "ff1b2c3d4e5f60718293aa"
+    rows = [(1, f"https://api.example.com/services/payments/create?token={first}"), (2, f'{{"password":"{first}","commit":"{second}"}}'),
+            (3, "see ids=1234567890123456,6543210987654321 there")]
+    got = sorted((r["doc_id"], r["value"], r["before"], r["after"]) for r in secrets.find_candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(1, first, "token", ""), (2, first, "password", ""), (2, second, "commit", ""),
+                   (3, "1234567890123456", "ids", "there"), (3, "6543210987654321", "ids", "there")]
+
+
 def test_held_out_findings(spark):
     rng = np.random.default_rng(0)
 

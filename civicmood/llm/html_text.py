@@ -3,7 +3,8 @@
 Every paragraph earns points for its length and commas, less the share of its letters
 that lie in links, and passes them on to the elements around it: in full to the closest,
 half to the next, a third to the one after, and so on. The element with most points holds
-the article. It is kept with those siblings that earned enough themselves.
+the article. It is kept with those siblings that earned enough themselves, and with
+headings and paragraphs beside it.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ MARKUP = re.compile(
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 LEVELS = 6  # elements above a paragraph that get points
 SIBLING_SHARE = 0.2  # of the best element's points, from which a sibling is kept
+PROSE = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 SLICE_BYTES = 4 << 20
 
 
@@ -151,11 +153,12 @@ def main_text(html: str | None) -> str:
         while best.tag not in ("article", "main"):
             best = best.parent
     kept = []
-    for element, text, _ in page.blocks:
+    for element, text, linked in page.blocks:
         top = element
         while top is not best and top.parent is not None and top.parent is not best.parent:
             top = top.parent
-        if top is best or (top.parent is best.parent and not inside and top.points >= SIBLING_SHARE * best.points):
+        beside = top.parent is best.parent and not inside
+        if top is best or (beside and (top.points >= SIBLING_SHARE * best.points or (top.tag in PROSE and linked < 0.5))):
             kept.append(text)
     return "\n\n".join(kept)
 

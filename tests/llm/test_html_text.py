@@ -25,6 +25,12 @@ def test_siblings_with_enough_points_are_kept():
     assert html_text.main_text(page) == f"{FIRST}\n\n{SECOND}\n\n{FIRST}"
 
 
+def test_headings_and_paragraphs_beside_the_main_block_are_kept():
+    many = f"<p>{FIRST}</p><p>{SECOND}</p>" * 5
+    page = f"<body><div><h1>Title</h1><div>{many}</div><p>Last words.</p><p><a href='/x'>More of this</a></p></div></body>"
+    assert html_text.main_text(page) == "\n\n".join(["Title", *[FIRST, SECOND] * 5, "Last words."])
+
+
 def test_odd_markup():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
     assert html_text.main_text("just text, 3 < 4") == "just text, 3 < 4"

@@ -5,11 +5,15 @@ that lie in links, and passes them on to the elements around it: in full to the
 half to the next, a third to the one after, and so on. The element with most points holds
 the article. It is kept with those siblings that earned enough themselves, and with
 headings and paragraphs beside it.
+
+Elements marked as menus, adverts and the like are left out, but not those around the
+article: names such as ``content-sidebar-wrap`` also mark the frame of a whole page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -40,22 +44,29 @@ MARKUP = re.compile(
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 LEVELS = 6  # elements above a paragraph that get points
 SIBLING_SHARE = 0.2  # of the best element's points, from which a sibling is kept
+OUTSIDE_SHARE = 0.1  # of the page's text; if less lies outside marked elements, they frame the article
 PROSE = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 SLICE_BYTES = 4 << 20
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "block")
+    __slots__ = ("tag", "parent", "dropped", "marks", "points", "block")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped, self.points = tag, parent, dropped, 0.0
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, marks: int = 0):
+        self.tag, self.parent, self.dropped, self.marks, self.points = tag, parent, dropped, marks, 0.0
         self.block = self if tag in BLOCKS or parent is None else parent.block
 
 
 class Page:
-    """The blocks of text of one page, each with its innermost block element and the share of it in links."""
+    """The blocks of text of one page, each with its innermost block element and the share of it in links.
+
+    Text inside more than ``most_marks`` marked elements is left out.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, most_marks: int = 0):
+        self.most_marks = most_marks
+        self.articles: set[int] = set()  # numbers of marked elements around each <article> or <main>
+        self.chars: Counter[int] = Counter()  # characters outside links, by the number of marked elements around them
         self.at = Element("", None, False)
         self.blocks: list[tuple[Element, str, float]] = []
         self.parts: list[str] = []
@@ -84,9 +95,12 @@ class Page:
             return
         self.links += tag == "a"
         dropped = self.at.dropped or tag in DROPPED
-        if not dropped and attributes and tag not in ("html", "body", "main", "article", "a"):
-            dropped = any(MARKED.search(unescape("".join(mark))) for mark in MARKS.findall(attributes))
-        self.at = Element(tag, self.at, dropped)
+        marks = self.at.marks
+        if not dropped and tag in ("main", "article"):
+            self.articles.add(marks)
+        elif not dropped and attributes and tag not in ("html", "body", "a"):
+            marks += any(MARKED.search(unescape("".join(mark))) for mark in MARKS.findall(attributes))
+        self.at = Element(tag, self.at, dropped, marks)
 
     def close(self, tag: str, _: str) -> None:
         if tag in BLOCKS:
@@ -107,7 +121,11 @@ class Page:
             self.at = self.at.parent
 
     def add(self, data: str) -> None:
-        if data and not self.at.dropped:
+        if not data or self.at.dropped:
+            return
+        if not self.links:
+            self.chars[self.at.marks] += len(data.strip())
+        if self.at.marks <= self.most_marks:
             data = unescape(data)
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
@@ -120,6 +138,17 @@ class Page:
             self.blocks.append((self.at.block, text, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
+    def frames(self) -> int:
+        """The number of marked elements that frame the article, rather than being beside or inside it."""
+        if self.articles:
+            return min(self.articles)
+        outside, least = 0, OUTSIDE_SHARE * self.chars.total()
+        for marks in sorted(self.chars):
+            outside += self.chars[marks]
+            if outside > least:
+                return marks
+        return 0
+
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, two line breaks apart; empty where there is none.
@@ -131,6 +160,8 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = Page(html)
+    if frames := page.frames():
+        page = Page(html, frames)
     scored = []
     for element, text, linked in page.blocks:
         points = (1 + min(len(text) / 100, 10) + text.count(",")) * (1 - linked)

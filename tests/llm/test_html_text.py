@@ -31,6 +31,14 @@ def test_headings_and_paragraphs_beside_the_main_block_are_kept():
     assert html_text.main_text(page) == "\n\n".join(["Title", *[FIRST, SECOND] * 5, "Last words."])
 
 
+def test_frames_with_marked_names_are_kept():
+    comments = f'<div id="comments"><article><p>{SECOND}</p></article></div>'
+    for name in ("content-sidebar-wrap", "content has-sidebar", "post comments-open"):
+        assert html_text.main_text(f'<div class="{name}"><main><p>{FIRST}</p>{comments}</main></div>') == FIRST
+        assert html_text.main_text(f'<div class="{name}"><div><p>{FIRST}</p></div><div class="share">Share, like, send</div></div>') == FIRST
+    assert html_text.main_text(f'<div><p>{FIRST}</p></div><div class="comments">{f"<p>{SECOND}</p>" * 5}</div>') == FIRST
+
+
 def test_odd_markup():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
     assert html_text.main_text("just text, 3 < 4") == "just text, 3 < 4"

@@ -50,3 +50,13 @@ def mean_of_thousandths(total: Column, count: Column) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """``part * 100 / whole`` in doubles; NULL when ``whole`` is 0."""
     return F.when(whole > 0, part.cast("double") * 100.0 / whole.cast("double"))
+
+
+def exact_score(x: Column) -> Column:
+    """A score in [-1, 1] as a decimal, whose sums do not depend on the order of the rows."""
+    return x.cast("decimal(18,16)")
+
+
+def mean_score(x: Column) -> Column:
+    """Mean of the non-NULL scores of a group, from their exact sum; NULL if there are none."""
+    return F.try_divide(F.sum(exact_score(x)).cast("double"), F.count(x).cast("double"))

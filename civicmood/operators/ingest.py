@@ -113,15 +113,12 @@ def top_comments_per_post(comments: DataFrame, n: int = DEFAULT_COMMENTS_PER_POS
 
 
 def newest_fetch_per_comment(comments: DataFrame) -> DataFrame:
-    """One row per (run_id, post_id, id): the latest fetch, ties to the lower position.
+    """One row per (run_id, comment_id): the latest fetch, ties to the lower position, then the lower post_id.
 
     Collectors working on the same run can list one comment twice, at two
-    positions with different counters. Comments without an id are all kept, for
-    the reject split to set aside. The window is partitioned like the top-N
-    before it, so it adds no shuffle.
+    positions or under two posts, with different counters.
     """
-    w = Window.partitionBy("run_id", "post_id", "id", F.when(F.col("id").isNull(), F.col("position"))).orderBy(
-        F.col("fetched_at").desc_nulls_last(), F.col("position").asc())
+    w = Window.partitionBy("run_id", "comment_id").orderBy(F.col("fetched_at").desc_nulls_last(), "position", "post_id")
     return comments.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 

@@ -8,12 +8,12 @@ per task first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmood.functions.numeric import mean_of_thousandths, thousandths
 from civicmood.functions.text import is_stopword, keyword_runs, keyword_tokens
-from civicmood.operators.common import top_k
+from civicmood.operators.common import broadcast_if_small, top_k
 
 DEFAULT_KEYWORDS = 40
 
@@ -46,3 +46,32 @@ def keyword_sentiment(posts: DataFrame, stopwords: list[str] | None = None) -> D
                                           F.sum("_c").alias("_c_sum"), F.count("_c").alias("_c_n"))
     return agg.select("keyword", "posts", F.col("occurrences").cast("long"),
                       mean_of_thousandths(F.col("_c_sum"), F.col("_c_n")).alias("avg_compound"))
+
+
+def trending_keywords(posts: DataFrame, n: int = 10, weeks: int = 4, stopwords: list[str] | None = None) -> DataFrame:
+    """Per community and week, the ``n`` words whose share of posts rose most against the ``weeks`` before.
+
+    A post counts once per word. Weeks start on Monday; one without any post in the
+    weeks before it is left out. Rises are compared as exact fractions: within a
+    community and week both denominators are the same for all words, so whole numbers do.
+    """
+    week = F.date_trunc("week", "created_utc").cast("date").alias("week")
+    dated = posts.where(F.col("created_utc").isNotNull())
+    before = Window.partitionBy("subreddit").orderBy(F.unix_date("week")).rangeBetween(-7 * weeks, -1)
+    totals = dated.groupBy("subreddit", week).agg(F.count(F.lit(1)).alias("_all")) \
+        .withColumn("_all_before", F.sum("_all").over(before)).where(F.col("_all_before") > 0)
+    words = dated.select("subreddit", week, F.explode(F.array_distinct(keyword_runs(F.col("full_text")))).alias("keyword")) \
+        .where(~is_stopword(F.col("keyword"), stopwords)).groupBy("subreddit", "week", "keyword").agg(F.count(F.lit(1)).alias("posts"))
+    same_word = Window.partitionBy("subreddit", "keyword").orderBy(F.unix_date("week")).rangeBetween(-7 * weeks, -1)
+    words = words.withColumn("_before", F.coalesce(F.sum("posts").over(same_word), F.lit(0)))
+    # One row per community and week: a small table beside the words.
+    joined = words.join(broadcast_if_small(totals), ["subreddit", "week"])
+    wide = "decimal(38,0)"
+    gain = F.col("posts").cast("decimal(19,0)") * F.col("_all_before").cast("decimal(18,0)") \
+        - F.col("_before").cast("decimal(19,0)") * F.col("_all").cast("decimal(18,0)")
+    best = Window.partitionBy("subreddit", "week").orderBy(F.col("_gain").desc(), "keyword")
+    top = joined.withColumn("_gain", gain.cast(wide)).where("_gain > 0") \
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    share, earlier = F.col("posts") / F.col("_all"), F.col("_before") / F.col("_all_before")
+    return top.select("subreddit", "week", F.col("rank").cast("long"), "keyword", "posts", share.alias("share"),
+                      earlier.alias("before"), (share - earlier).alias("rise"))

@@ -267,7 +267,7 @@ def analyze_sentiment(df: DataFrame, text_col: str, key: list[str], lexicon: Dat
     The text is cleaned of links and surplus white space first. Labels and
     buckets use the 4-decimal compound, before it is rounded to 3 for storage,
     so a stored 0.05 can be Neutral. NULL or blank text scores neutral 1 and
-    Neutral. ``text_length`` counts code points of the uncleaned text.
+    Neutral. ``text_length`` counts code points of the uncleaned text, 0 if it is blank.
     """
     base = df.drop(*[c for c in SENTIMENT_COLUMNS if c in df.columns])
     text = F.col(text_col)
@@ -282,4 +282,4 @@ def analyze_sentiment(df: DataFrame, text_col: str, key: list[str], lexicon: Dat
         F.when(blank, 0.0).otherwise(python_round(c4, 3)).alias("compound"),
         F.when(blank, "Neutral").otherwise(label_of(c4)).alias("sentiment"),
         F.when(blank, "Neutral").otherwise(bucket_of(c4, very_positive, very_negative)).alias("sentiment_bucket"),
-        F.coalesce(F.length(text), F.lit(0)).cast("long").alias("text_length"))
+        F.when(blank, 0).otherwise(F.length(text)).cast("long").alias("text_length"))

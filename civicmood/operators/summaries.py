@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicmood.functions.labels import BUCKET_ORDER, mood_of
-from civicmood.functions.numeric import (half_even_round, mean_of_thousandths, percent,
+from civicmood.functions.numeric import (exact_score, half_even_round, mean_of_thousandths, percent,
                                          python_round, thousandths)
 from civicmood.operators.filters import backfill_bucket, with_city
 
@@ -176,3 +176,18 @@ def thread_sentiment(posts: DataFrame, comments: DataFrame) -> DataFrame:
     return joined.select("post_id", "subreddit", "compound", F.col("comments").cast("long"),
                          avg.alias("avg_comment_compound"),
                          (avg - F.col("compound")).alias("gap"))
+
+
+def depth_sentiment(comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """Comments and their mean compound by community and reply depth; a missing depth counts as 0.
+
+    The community is that of the comment's post, or its own if the post is not stored.
+    Comments are counted per post and depth before the join, so a hot thread is a few
+    rows there.
+    """
+    per_post = comments.groupBy("post_id", "subreddit", F.coalesce("depth", F.lit(0)).alias("depth")).agg(
+        F.count(F.lit(1)).alias("_comments"), F.sum(exact_score(F.col("compound"))).alias("_sum"), F.count("compound").alias("_n"))
+    parents = posts.select("post_id", F.col("subreddit").alias("_parent"))
+    return per_post.join(parents, "post_id", "left").groupBy(F.coalesce("_parent", "subreddit").alias("subreddit"), "depth").agg(
+        F.sum("_comments").cast("long").alias("comments"),
+        F.try_divide(F.sum("_sum").cast("double"), F.sum("_n").cast("double")).alias("avg_compound"))

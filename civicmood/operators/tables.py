@@ -6,16 +6,18 @@ latest ``fetched_at`` (ties: larger ``run_id``, then the batch row). Merging is
 a pure function of the table and the batch, so replaying a batch, or merging
 runs in any order, gives the same table.
 
-Tables are Parquet partitioned by ``created_date``. Persisting a batch rewrites
-only the dates it touches (dynamic partition overwrite), staged through the
-shared folder because a job cannot overwrite the files it reads. There is no
-transaction log: one writer at a time, and a failed write is redone by
-merging the same batch again.
+Tables are Parquet partitioned by ``created_date``. Changing a table rewrites
+only the dates it touches: their new rows are staged in the shared folder, noted
+beside the table, and then put in place (see ``replace_dates``). A change that was
+stopped halfway is completed by the next one. One writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -41,14 +43,17 @@ def stamp_batch(batch: DataFrame, target: StructType, written_at) -> DataFrame:
     return batch.select(cols)
 
 
-def newest_version(rows: DataFrame, key: str) -> DataFrame:
-    """The row of each key that a merge of ``rows`` would keep, so that only it needs scoring."""
+def newest_version(rows: DataFrame, key: str, ties: tuple = ()) -> DataFrame:
+    """The row of each key that a merge of ``rows`` would keep, so that only it needs scoring.
+
+    Rows of one fetch and run go by the lowest values of the columns ``ties``.
+    """
     w = Window.partitionBy(key).orderBy(F.col("fetched_at").desc_nulls_last(), F.col("run_id").desc_nulls_last(),
-                                        F.xxhash64(*rows.columns).desc())
+                                        *ties, F.xxhash64(*rows.columns).desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def merge_keyed(current: DataFrame,batch: DataFrame, key: str, target: StructType,
+def merge_keyed(current: DataFrame, batch: DataFrame, key: str, target: StructType,
                 written_at, keep_origin: bool = False) -> DataFrame:
     """One row per key of either input, from its newest version.
 
@@ -117,11 +122,10 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
     a written table, so it is not staged again.
 
     Only dates that hold a row of the batch, or the current row of one of its
-    keys, are read and rewritten. A date left without rows (its last one moved to
-    another date) is overwritten with an empty file once the new dates are in
-    place, so a stop in between leaves a row twice rather than none, and
-    merging the batch again mends it.
+    keys, are read and rewritten. A date whose last row moved to another date
+    loses its partition.
     """
+    finish_replacement(spark, path)
     names = [f.name for f in target.fields]
     stamped = stamp_batch(batch, target, written_at)
     if not batch_is_staged:
@@ -145,19 +149,72 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
     staged = _staging_dir(spark, "merged")
     clustered_by_date(merged, key).write.partitionBy("created_date").parquet(staged)
     merged = spark.read.schema(StructType(target.fields + [StructField("_from_batch", IntegerType())])).parquet(staged)
-    written = merged.where("_from_batch = 1").select(names)
-    merged = merged.select(names)
+    replace_dates(spark, path, staged, target, touched, touched_dates)
+    return merged.where("_from_batch = 1").select(names)
 
-    kept_dates = {r[0] for r in merged.select("created_date").distinct().collect()}
+
+def replace_dates(spark: SparkSession, path: str, staged: str, schema: StructType, current: DataFrame, dates: list) -> None:
+    """Puts the staged rows in place of all rows that the table at ``path`` has on ``dates``.
+
+    ``staged`` is a folder written by ``created_date``, and ``current`` the table's
+    rows on these dates. The change is noted beside the table before it starts, so
+    that ``finish_replacement`` can complete it after a stop halfway: no row is
+    lost, as the staged folder holds them all. Dates left without rows lose their
+    partition, after the new rows are in place.
+    """
+    kept = {r[0] for r in spark.read.schema(schema).parquet(staged).select("created_date").distinct().collect()}
     emptied = []
-    if not set(touched_dates) <= kept_dates:
-        emptied = [r[0] for r in touched.select("created_date").distinct().collect() if r[0] not in kept_dates]
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("created_date").parquet(path)
-    nothing = spark.createDataFrame([], StructType([f for f in target.fields if f.name != "created_date"]))
-    for day in emptied:
-        nothing.write.mode("overwrite").parquet(f"{path}/created_date={day or '__HIVE_DEFAULT_PARTITION__'}")
-    return written
+    if not set(dates) <= kept:
+        emptied = [r[0] for r in current.select("created_date").distinct().collect() if r[0] not in kept]
+    _write_note(spark, path, {"staged": staged, "schema": schema.jsonValue(), "emptied": [d and d.isoformat() for d in emptied]})
+    finish_replacement(spark, path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Completes the change noted beside the table, if one has not been completed yet."""
+    note = _read_note(spark, path)
+    if not note:
+        return
+    schema = StructType.fromJson(note["schema"])
+    spark.read.schema(schema).parquet(note["staged"]).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("created_date").parquet(path)
+    nothing = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != "created_date"]))
+
+    def drop(day: str | None) -> None:
+        # Overwriting leaves a folder that holds only the files of this empty write; they and the folder then go.
+        folder = f"{path}/created_date={day or '__HIVE_DEFAULT_PARTITION__'}"
+        nothing.write.mode("overwrite").parquet(folder)
+        files, place = _file_system(spark, folder)
+        for entry in files.listStatus(place):
+            files.delete(entry.getPath(), False)
+        files.delete(place, False)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(drop, note["emptied"]))
+    _write_note(spark, path, {})
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def _write_note(spark: SparkSession, path: str, note: dict) -> None:
+    # Readers of the table skip names that start with an underscore.
+    files, place = _file_system(spark, f"{path}/_replacement.json")
+    out = files.create(place, True)
+    out.write(json.dumps(note).encode())
+    out.close()
+
+
+def _read_note(spark: SparkSession, path: str) -> dict:
+    files, place = _file_system(spark, f"{path}/_replacement.json")
+    if not files.exists(place):
+        return {}
+    source = files.open(place)
+    text = spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    source.close()
+    return json.loads(text)
 
 
 def _date_filter(dates: list):

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmood.functions.numeric import mean_of_thousandths, thousandths
+from civicmood.functions.numeric import exact_score, mean_of_thousandths, thousandths
+from civicmood.operators.common import timestamp_literal
+from civicmood.operators.filters import with_city
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 DEFAULT_BINS = 30
@@ -126,3 +128,76 @@ def engagement_histogram(posts: DataFrame, bins: int = DEFAULT_BINS,
         F.least(F.lit(bins - 1), F.floor((F.col("engagement") - lo) * bins / width.cast("double"))))
     binned = per_value.withColumns({"bin": b.cast("int"), "lo": lo.cast("long"), "hi": hi.cast("long")})
     return binned.groupBy("bin", "lo", "hi").agg(F.sum("n").alias("count")).select("bin", "count", "lo", "hi")
+
+
+def sentiment_spikes(posts: DataFrame, cities: DataFrame, z: float = 2.0, days: int = 30, least_days: int = 7) -> DataFrame:
+    """Days on which a city's mean compound left its usual level by more than ``z`` standard deviations.
+
+    The usual level is the unweighted mean of the city's daily means on the ``days``
+    calendar days before; days without a score do not count, and at least ``least_days``
+    are needed. The window runs over one row per city and day.
+    """
+    daily = posts.where(F.col("created_utc").isNotNull()).groupBy("subreddit", F.to_date("created_utc").alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"), F.sum(exact_score(F.col("compound"))).alias("_sum"), F.count("compound").alias("_n"))
+    # Several communities can show under one name.
+    daily = with_city(daily, cities).groupBy("city", "day").agg(
+        F.sum("posts").cast("long").alias("posts"),
+        F.try_divide(F.sum("_sum").cast("double"), F.sum("_n").cast("double")).alias("avg_compound"))
+    before = Window.partitionBy("city").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    level = daily.withColumns({"baseline": F.avg("avg_compound").over(before), "spread": F.stddev_samp("avg_compound").over(before),
+                               "_known": F.count("avg_compound").over(before)})
+    level = level.withColumn("deviation", F.col("avg_compound") - F.col("baseline"))
+    # The small surplus keeps a day at exactly z deviations out, whatever the rounding of doubles.
+    spike = (F.col("_known") >= least_days) & (F.abs("deviation") > z * F.col("spread") + 1e-6)
+    return level.where(spike).drop("_known")
+
+
+def mood_at_comment(comments: DataFrame, posts: DataFrame, days: float = 7, no_time="1970-01-01T00:00:00") -> DataFrame:
+    """Each comment against the mean compound of its community's posts of the ``days`` up to it.
+
+    The community is that of the comment's post, or its own if the post is not stored. A
+    comment asks twice for the running count and sum of posts: up to its time, and
+    before the window begins. Questions and posts meet in one window per community and
+    hour, and the totals of earlier hours are added from a small table, so that a busy
+    community is spread over its hours. Sums are exact, so their difference is too.
+    """
+    parent = posts.select("post_id", F.col("subreddit").alias("_parent"))
+    asked = comments.select("comment_id", "post_id", F.col("subreddit").alias("_own"), "created_utc", "compound") \
+        .join(parent, "post_id", "left") \
+        .select("comment_id", F.coalesce("_parent", "_own").alias("subreddit"), "created_utc", "compound")
+    known = F.col("created_utc").isNotNull() & (F.col("created_utc") != timestamp_literal(no_time))
+    start = F.col("created_utc") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(days * 86400.0).cast("decimal(18,6)"))
+    # Order at one instant: the window's start comes before the posts (it leaves them in), its end after them.
+    probe = F.explode(F.when(known, F.array(F.struct(start.alias("at"), F.lit(0).alias("turn")),
+                                            F.struct(F.col("created_utc").alias("at"), F.lit(2).alias("turn"))))
+                      .otherwise(F.array(F.struct(F.lit(None).cast("timestamp").alias("at"), F.lit(2).alias("turn")))))
+    score = exact_score(F.col("compound"))
+    questions = asked.select("subreddit", probe.alias("_p"), "comment_id", "compound") \
+        .select("subreddit", "_p.at", "_p.turn", "comment_id", "compound", score.alias("_c"))
+    scored = posts.where(F.col("compound").isNotNull() & F.col("created_utc").isNotNull()).select(
+        "subreddit", F.col("created_utc").alias("at"), F.lit(1).alias("turn"), F.lit(None).cast("string").alias("comment_id"),
+        "compound", score.alias("_c"))
+    hour = F.date_trunc("hour", "at").alias("hour")
+    is_post = F.col("turn") == 1
+
+    by_hour = scored.groupBy("subreddit", hour).agg(F.count(F.lit(1)).alias("_n"), F.sum("_c").alias("_s"))
+    hours = by_hour.unionByName(questions.where(F.col("at").isNotNull()).select("subreddit", hour).distinct(), allowMissingColumns=True) \
+        .groupBy("subreddit", "hour").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"), F.coalesce(F.sum("_s"), F.lit(0)).alias("_s"))
+    earlier = Window.partitionBy("subreddit").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    totals = hours.select("subreddit", "hour", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
+                          F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s0"))
+
+    within = Window.partitionBy("subreddit", "hour").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    events = questions.unionByName(scored).select("*", hour)
+    seen = events.select("*", F.count(F.when(is_post, 1)).over(within).alias("_n1"),
+                         F.coalesce(F.sum(F.when(is_post, F.col("_c"))).over(within), F.lit(0)).alias("_s1"))
+    sign = F.when(F.col("turn") == 2, 1).otherwise(-1)
+    answers = seen.where(~is_post).join(totals, ["subreddit", "hour"], "left") \
+        .select("comment_id", "subreddit", "compound", (sign * (F.col("_n0") + F.col("_n1"))).alias("_n"),
+                (sign * (F.col("_s0") + F.col("_s1"))).alias("_s"))
+    out = answers.groupBy("comment_id").agg(
+        F.first("subreddit").alias("subreddit"), F.first("compound").alias("compound"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("posts"), F.sum("_s").cast("double").alias("_s"))
+    mood = F.when(F.col("posts") > 0, F.try_divide(F.col("_s"), F.col("posts").cast("double")))
+    return out.withColumn("mood", mood).select("comment_id", "subreddit", "compound", "posts", "mood",
+                                               (F.col("compound") - F.col("mood")).alias("gap"))

@@ -72,7 +72,7 @@ def accepted_posts(raw_listings: DataFrame, limit: int = ingest.DEFAULT_LIMIT,
     """
     capped = ingest.cap_listings(raw_listings, limit)
     has_id = F.col("id").isNotNull() & (F.col("id") != "")
-    no_id = ingest.normalize_posts(capped.where(~F.coalesce(has_id, F.lit(False))), base_url) \
+    no_id = ingest.normalize_posts(capped.where(~F.coalesce(has_id, F.lit(False))).dropDuplicates(), base_url) \
         .withColumn("reason", F.lit("post_id"))
     fetched = ingest.gate_post_length(ingest.dedup_listings(capped.where(has_id)), min_length)
     normalized = ingest.normalize_posts(fetched, base_url)
@@ -109,22 +109,22 @@ def ingest_comments(raw_comments: DataFrame, accepted: DataFrame, lexicon: DataF
 
     The top-N comes before the semi join to accepted posts: it keeps whole
     groups or none, so the result is the same, and its window keeps at most
-    ``n`` rows per post in each task before the shuffle. The semi join and
-    the scorer then reuse that (run_id, post_id) partitioning. A comment
-    listed twice in one run keeps its latest fetch, so (run_id, comment_id)
-    is unique.
+    ``n`` rows per post in each task before the shuffle. A comment listed twice in
+    one run keeps its latest fetch, so (run_id, comment_id) is unique; the scorer is
+    keyed like that step and adds no shuffle.
     """
     top = ingest.top_comments_per_post(ingest.gate_comment_length(raw_comments, min_length), n)
-    kept = ingest.newest_fetch_per_comment(ingest.comments_for_posts(top, accepted))
+    kept = ingest.comments_for_posts(top, accepted)
     normalized = _scorer_input(ingest.normalize_comments(kept, base_url, keep=("position",)))
     valid, rejected = ingest.split_comment_rejects(normalized)
-    key, cached = ["run_id", "post_id", "position"], [normalized]
     if newest_only:
-        valid, key = _scorer_input(newest_version(valid, "comment_id")), ["comment_id"]
-        cached.append(valid)
+        valid, key = newest_version(valid, "comment_id", ties=("position", "post_id")), ["comment_id"]
+    else:
+        valid, key = ingest.newest_fetch_per_comment(valid), ["run_id", "comment_id"]
+    valid = _scorer_input(valid)
     scored = analyze_sentiment(valid, "body", key, lexicon).drop("position")
     scored = scored.withColumn("created_date", F.to_date("created_utc"))
-    return Ingested(scored, rejected.drop("position"), cached=cached)
+    return Ingested(scored, rejected.drop("position"), cached=[normalized, valid])
 
 
 def only_communities(df: DataFrame, communities: DataFrame) -> DataFrame:

@@ -16,16 +16,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmood.operators import filters, ingest, keywords, summaries, tables, toplists, trends
+from civicmood.operators import filters, ingest, keywords, people, runs, summaries, tables, toplists, trends
 from civicmood.operators.common import recent
 from civicmood.operators.filters import FilterSpec
 from civicmood.operators.sentiment import analyze_sentiment, score_text
 from civicmood.plans import collect as collecting
+from civicmood.plans import maintenance
 from civicmood.plans.dashboard import dashboard_panels, panel_rows
 from civicmood.schemas import (CITIES, COMMENT_STORE, COMMENTS, LEXICON, POST_STORE, POSTS,
                                POST_COLUMNS, COMMENT_COLUMNS)
 from civicmood.session import ensure_utc, new_output_dir
-from civicmood.sources import files, stores
+from civicmood.sources import exports, files, stores
 from civicmood.streaming import ingest_stream
 from civicmood.functions.text import clean_text_expr
 
@@ -544,3 +545,87 @@ def dashboard_refresh_job(spark, data_dir):
     panels["posts"].unpersist()
     panels["comments"].unpersist()
     return sizes
+
+
+def sentiment_spikes_job(spark, data_dir):
+    """Days on which a city's mood jumped away from its usual level."""
+    return trends.sentiment_spikes(post_store(spark, data_dir), cities(spark, data_dir))
+
+
+def mood_at_comment_job(spark, data_dir):
+    """Each comment against the mood of its community in the week before it."""
+    return trends.mood_at_comment(comment_store(spark, data_dir), post_store(spark, data_dir))
+
+
+def depth_sentiment_job(spark, data_dir):
+    """Comment sentiment by community and reply depth."""
+    return summaries.depth_sentiment(comment_store(spark, data_dir), post_store(spark, data_dir))
+
+
+def trending_keywords_job(spark, data_dir):
+    """Words that each community suddenly writes about, week by week."""
+    return keywords.trending_keywords(post_store(spark, data_dir))
+
+
+# People and runs ----------------------------------------------------------------------------
+
+def author_sessions_job(spark, data_dir):
+    """Each person's comments split into sittings."""
+    return people.author_sessions(comment_store(spark, data_dir))
+
+
+def active_commenters_job(spark, data_dir):
+    """Different people commenting per community on each day, week and month, from stored daily summaries."""
+    comments = raw_comments(spark, data_dir)
+    sketches = people.commenter_sketches(comments, ingest.epoch_to_timestamp(F.col("created_utc")))
+    return people.active_commenters(collecting.stage(spark, sketches, "commenters"))
+
+
+def listing_movement_job(spark, data_dir):
+    """How posts moved through the listings from run to run."""
+    return runs.listing_movement(raw_listings(spark, data_dir))
+
+
+def post_history_job(spark, data_dir):
+    """Every version of each collected post, written as the history table."""
+    return collecting.stage(spark, runs.post_history(raw_listings(spark, data_dir)), "post-history")
+
+
+def audit_collection_job(spark, data_dir):
+    """What landed of each run for each configured community."""
+    return runs.audit_collection(raw_listings(spark, data_dir), raw_comments(spark, data_dir), cities(spark, data_dir))
+
+
+# Upkeep of the stored tables ------------------------------------------------------------------
+
+def _stored_copies(spark, data_dir) -> tuple[str, str]:
+    return (_new_table(spark, post_store(spark, data_dir), POSTS, "posts"),
+            _new_table(spark, comment_store(spark, data_dir), COMMENTS, "comments"))
+
+
+def rescore_stores_job(spark, data_dir):
+    """Every stored post and comment scored anew; how each one's sentiment moved."""
+    return maintenance.rescore_stores(spark, *_stored_copies(spark, data_dir), lexicon(spark, data_dir), WRITTEN_AT)
+
+
+def prune_stores_job(spark, data_dir):
+    """Records older than a month before the newest post removed from both tables; what was removed."""
+    return maintenance.prune_stores(spark, *_stored_copies(spark, data_dir))
+
+
+def import_feeds_job(spark, data_dir):
+    """The hot, new and top feeds of all configured cities merged into the posts table, unscored."""
+    raw = raw_listings(spark, data_dir)
+    hot, new, top = (raw.where(F.col("source") == name).drop("source") for name in ingest.LISTING_ORDER)
+    path = _new_table(spark, post_store(spark, data_dir), POSTS, "posts")
+    written = maintenance.import_feeds(spark, hot, new, top, cities(spark, data_dir), path,
+                                       new_output_dir(spark, "feeds-rejected"), WRITTEN_AT)
+    _report_written(written, "feeds")
+    return spark.read.schema(POSTS).parquet(path).select(POST_COLUMNS)
+
+
+def export_stores_job(spark, data_dir):
+    """Both stored tables as CSV and JSON files; the posts as read back from their CSV export."""
+    path = new_output_dir(spark, "export")
+    exports.export_stores(post_store(spark, data_dir), comment_store(spark, data_dir), path)
+    return exports.read_export(spark, f"{path}/posts_csv", "csv", POST_STORE)

@@ -16,6 +16,7 @@ from civicmood.functions.labels import BUCKET_ORDER
 from civicmood.functions.text import DEFAULT_STOPWORDS
 from civicmood.operators.ingest import (DEFAULT_BASE_URL, DEFAULT_COMMENTS_PER_POST, DEFAULT_LIMIT,
                                         DEFAULT_MIN_LENGTH)
+from civicmood.plans.maintenance import DEFAULT_KEEP_DAYS
 from civicmood.plans.jobs import ANALYSIS_DAYS, AS_OF, COVERAGE_SPEC, SEARCH_PATTERN, WINDOW_DAYS
 
 # Python's white space as an RE2 class.
@@ -125,7 +126,7 @@ top_comments AS (SELECT * EXCLUDE (r) FROM (
   SELECT *, row_number() OVER (PARTITION BY run_id, post_id ORDER BY coalesce(score, 0) DESC, position) AS r
   FROM distinct_comments) WHERE r <= {DEFAULT_COMMENTS_PER_POST}),
 kept AS (SELECT * EXCLUDE (k) FROM (
-  SELECT t.*, row_number() OVER (PARTITION BY run_id, post_id, id ORDER BY fetched_at DESC NULLS LAST, position) AS k
+  SELECT t.*, row_number() OVER (PARTITION BY run_id, id ORDER BY fetched_at DESC NULLS LAST, position, post_id) AS k
   FROM top_comments t
   WHERE EXISTS (SELECT 1 FROM accepted a WHERE a.run_id = t.run_id AND a.post_id = t.post_id)) WHERE k = 1)"""
 
@@ -482,3 +483,143 @@ SELECT row_number() OVER (ORDER BY compound, created_utc DESC NULLS LAST, commen
        replace(substring(coalesce(body, ''), 1, 180), chr(10), ' ') || '…' AS preview, permalink
 FROM {_recent_comments()} WHERE compound IS NOT NULL
 ORDER BY compound, created_utc DESC NULLS LAST, comment_id LIMIT 10"""
+
+
+# Exact sums of scores, as the jobs add them.
+_SCORE = "CAST(compound AS DECIMAL(18,16))"
+_PARENT = "coalesce(p.subreddit, c.subreddit)"
+_NO_TIME = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"
+
+SENTIMENT_SPIKES_SQL = f"""
+WITH named AS (
+  SELECT {_city()} AS city, CAST({_utc('p.created_utc')} AS DATE) AS day, p.compound
+  FROM post_store p LEFT JOIN cities c ON p.subreddit = c.subreddit WHERE p.created_utc IS NOT NULL),
+daily AS (SELECT city, day, count(*) AS posts, avg({_SCORE}) AS avg_compound FROM named GROUP BY city, day),
+level AS (
+  SELECT d.city, d.day, any_value(d.posts) AS posts, any_value(d.avg_compound) AS avg_compound,
+         avg(b.avg_compound) AS baseline, stddev_samp(b.avg_compound) AS spread, count(b.avg_compound) AS known
+  FROM daily d JOIN daily b ON b.city = d.city AND b.day BETWEEN d.day - 30 AND d.day - 1
+  GROUP BY d.city, d.day)
+SELECT city, day, posts, avg_compound, baseline, spread, avg_compound - baseline AS deviation
+FROM level WHERE known >= 7 AND abs(avg_compound - baseline) > 2 * spread + 0.000001"""
+
+DEPTH_SENTIMENT_SQL = f"""
+SELECT {_PARENT} AS subreddit, coalesce(c.depth, 0) AS depth, count(*) AS comments,
+       avg({_SCORE.replace('compound', 'c.compound')}) AS avg_compound
+FROM comment_store c LEFT JOIN post_store p ON p.post_id = c.post_id GROUP BY 1, 2"""
+
+MOOD_AT_COMMENT_SQL = f"""
+WITH c AS (
+  SELECT c.comment_id, {_PARENT} AS subreddit, c.compound, nullif(c.created_utc, {_NO_TIME}) AS at
+  FROM comment_store c LEFT JOIN post_store p ON p.post_id = c.post_id),
+m AS (
+  SELECT c.comment_id, count(*) AS posts, avg({_SCORE.replace('compound', 'p.compound')}) AS mood
+  FROM c JOIN post_store p ON p.subreddit = c.subreddit AND p.compound IS NOT NULL
+       AND p.created_utc BETWEEN c.at - INTERVAL 168 HOURS AND c.at
+  GROUP BY c.comment_id)
+SELECT c.comment_id, c.subreddit, c.compound, coalesce(m.posts, 0) AS posts, m.mood, c.compound - m.mood AS gap
+FROM c LEFT JOIN m ON m.comment_id = c.comment_id"""
+
+TRENDING_KEYWORDS_SQL = f"""
+WITH dated AS (
+  SELECT post_id, subreddit, CAST(date_trunc('week', {_utc('created_utc')}) AS DATE) AS week, full_text
+  FROM post_store WHERE created_utc IS NOT NULL),
+totals AS (SELECT subreddit, week, count(*) AS n FROM dated GROUP BY 1, 2),
+uses AS (SELECT DISTINCT post_id, subreddit, week, unnest({_tokens('full_text')}) AS keyword FROM dated),
+words AS (SELECT subreddit, week, keyword, count(*) AS posts FROM uses GROUP BY 1, 2, 3),
+known AS (
+  SELECT t.subreddit, t.week, any_value(t.n) AS n, sum(b.n) AS nb FROM totals t
+  JOIN totals b ON b.subreddit = t.subreddit AND b.week BETWEEN t.week - 28 AND t.week - 7 GROUP BY 1, 2),
+risen AS (
+  SELECT w.subreddit, w.week, w.keyword, any_value(w.posts) AS posts, any_value(k.n) AS n, any_value(k.nb) AS nb,
+         coalesce(sum(b.posts), 0) AS pb
+  FROM words w JOIN known k ON k.subreddit = w.subreddit AND k.week = w.week
+  LEFT JOIN words b ON b.subreddit = w.subreddit AND b.keyword = w.keyword AND b.week BETWEEN w.week - 28 AND w.week - 7
+  GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY subreddit, week ORDER BY posts * nb - pb * n DESC, keyword) AS rank
+  FROM risen WHERE posts * nb > pb * n)
+SELECT subreddit, week, rank, keyword, posts, posts / n AS share, pb / nb AS before, posts / n - pb / nb AS rise
+FROM ranked WHERE rank <= 10"""
+
+AUTHOR_SESSIONS_SQL = f"""
+WITH timed AS (
+  SELECT *, lag(created_utc) OVER w AS last_at FROM comment_store
+  WHERE author <> '[deleted]' AND created_utc <> {_NO_TIME}
+  WINDOW w AS (PARTITION BY author ORDER BY created_utc, comment_id)),
+numbered AS (
+  SELECT *, sum(CASE WHEN last_at IS NULL OR created_utc >= last_at + INTERVAL 60 MINUTES THEN 1 ELSE 0 END)
+            OVER (PARTITION BY author ORDER BY created_utc, comment_id ROWS UNBOUNDED PRECEDING) AS sitting
+  FROM timed)
+SELECT author, min(created_utc) AS started_at, max(created_utc) AS ended_at, count(*) AS comments,
+       count(DISTINCT post_id) AS posts, avg({_SCORE}) AS avg_compound,
+       (array_agg(compound ORDER BY created_utc DESC, comment_id DESC))[1]
+       - (array_agg(compound ORDER BY created_utc, comment_id))[1] AS drift
+FROM numbered GROUP BY author, sitting"""
+
+LISTING_MOVEMENT_SQL = """
+WITH seen AS (
+  SELECT subreddit, source, run_id, id, position, score FROM raw_listings WHERE id <> ''
+  QUALIFY row_number() OVER (PARTITION BY subreddit, source, run_id, id ORDER BY position) = 1),
+runs AS (
+  SELECT subreddit, source, run_id, lag(run_id) OVER (PARTITION BY subreddit, source ORDER BY run_id) AS before
+  FROM (SELECT DISTINCT subreddit, source, run_id FROM seen)),
+now AS (SELECT r.before, s.* FROM seen s JOIN runs r USING (subreddit, source, run_id) WHERE r.before IS NOT NULL),
+was AS (SELECT r.run_id AS next, s.* FROM seen s JOIN runs r
+        ON r.subreddit = s.subreddit AND r.source = s.source AND r.before = s.run_id)
+SELECT coalesce(n.subreddit, w.subreddit) AS subreddit, coalesce(n.source, w.source) AS source,
+       coalesce(n.run_id, w.next) AS run_id, coalesce(n.id, w.id) AS id, coalesce(n.before, w.run_id) AS previous_run_id,
+       CASE WHEN w.id IS NULL THEN 'entered' WHEN n.id IS NULL THEN 'left' WHEN n.position < w.position THEN 'rose'
+            WHEN n.position > w.position THEN 'fell' ELSE 'stayed' END AS state,
+       n.position AS position, w.position AS previous_position, n.score - w.score AS votes
+FROM now n FULL JOIN was w ON w.subreddit = n.subreddit AND w.source = n.source AND w.next = n.run_id AND w.id = n.id"""
+
+POST_HISTORY_SQL = """
+WITH seen AS (
+  SELECT * FROM raw_listings WHERE id <> '' QUALIFY row_number() OVER (PARTITION BY run_id, id ORDER BY
+    CASE source WHEN 'hot' THEN 1 WHEN 'new' THEN 2 WHEN 'top' THEN 3 ELSE 4 END, position, subreddit) = 1),
+marked AS (
+  SELECT *, CASE WHEN lag(run_id) OVER w IS NOT NULL
+    AND lag(subreddit) OVER w IS NOT DISTINCT FROM subreddit AND lag(title) OVER w IS NOT DISTINCT FROM title
+    AND lag(selftext) OVER w IS NOT DISTINCT FROM selftext AND lag(author) OVER w IS NOT DISTINCT FROM author
+    AND lag(score) OVER w IS NOT DISTINCT FROM score AND lag(upvote_ratio) OVER w IS NOT DISTINCT FROM upvote_ratio
+    AND lag(num_comments) OVER w IS NOT DISTINCT FROM num_comments THEN 0 ELSE 1 END AS changed
+  FROM seen WINDOW w AS (PARTITION BY id ORDER BY fetched_at, run_id)),
+numbered AS (SELECT *, CAST(sum(changed) OVER (PARTITION BY id ORDER BY fetched_at, run_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS version
+             FROM marked),
+spans AS (
+  SELECT id AS post_id, version, min(fetched_at) AS valid_from, count(*) AS sightings, any_value(subreddit) AS subreddit,
+         any_value(title) AS title, any_value(selftext) AS selftext, any_value(author) AS author, any_value(score) AS score,
+         any_value(upvote_ratio) AS upvote_ratio, any_value(num_comments) AS num_comments
+  FROM numbered GROUP BY id, version)
+SELECT post_id, version, valid_from, lead(valid_from) OVER (PARTITION BY post_id ORDER BY version) AS valid_to,
+       sightings, subreddit, title, selftext, author, score, upvote_ratio, num_comments
+FROM spans"""
+
+AUDIT_COLLECTION_SQL = """
+WITH runs AS (SELECT run_id FROM raw_listings UNION SELECT run_id FROM raw_comments),
+frame AS (SELECT run_id, subreddit FROM runs, (SELECT DISTINCT subreddit FROM cities)),
+l AS (SELECT *, count(*) AS n FROM raw_listings GROUP BY ALL),
+c AS (SELECT *, count(*) AS n FROM raw_comments GROUP BY ALL),
+posts AS (
+  SELECT run_id, subreddit, list(DISTINCT source) AS sources, count(DISTINCT nullif(id, '')) AS posts,
+         count(*) FILTER (WHERE coalesce(id, '') = '') AS no_id, sum(n - 1) AS copies FROM l GROUP BY 1, 2),
+comments AS (SELECT run_id, subreddit, count(DISTINCT nullif(id, '')) AS comments, sum(n - 1) AS copies FROM c GROUP BY 1, 2)
+SELECT f.run_id, f.subreddit,
+       list_filter(['hot', 'new', 'top'], lambda s: NOT coalesce(list_contains(p.sources, s), FALSE)) AS missing,
+       coalesce(p.posts, 0) AS posts, coalesce(c.comments, 0) AS comments, coalesce(p.no_id, 0) AS no_id,
+       CAST(coalesce(p.copies, 0) + coalesce(c.copies, 0) AS BIGINT) AS copies
+FROM frame f LEFT JOIN posts p ON p.run_id = f.run_id AND p.subreddit = f.subreddit
+LEFT JOIN comments c ON c.run_id = f.run_id AND c.subreddit = f.subreddit"""
+
+PRUNE_STORES_SQL = f"""
+WITH cutoff AS (SELECT max(created_utc) - INTERVAL {24 * DEFAULT_KEEP_DAYS} HOURS AS at FROM post_store),
+c AS (
+  SELECT c.comment_id, c.created_utc, p.post_id IS NOT NULL AS stored, p.created_utc AS post_time
+  FROM comment_store c LEFT JOIN post_store p ON p.post_id = c.post_id)
+SELECT 'post' AS kind, post_id AS id, created_utc FROM post_store, cutoff WHERE created_utc < cutoff.at
+UNION ALL
+SELECT 'comment', comment_id, created_utc FROM c, cutoff
+WHERE CASE WHEN stored THEN post_time < cutoff.at ELSE created_utc < cutoff.at AND created_utc <> {_NO_TIME} END"""
+
+EXPORT_STORES_SQL = "SELECT * FROM post_store"

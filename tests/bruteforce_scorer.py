@@ -123,7 +123,7 @@ def analyze(text, cleaned, lexicon: dict) -> dict:
     """The seven sentiment columns of one text, given also without links and extra white space."""
     if text is None or len(text.strip()) == 0:
         return {"positive": 0.0, "neutral": 1.0, "negative": 0.0, "compound": 0.0, "sentiment": "Neutral",
-                "sentiment_bucket": "Neutral", "text_length": 0 if text is None else len(text)}
+                "sentiment_bucket": "Neutral", "text_length": 0}
     s = polarity(cleaned, lexicon)
     c = s["compound"]
     label = "Positive" if c >= 0.05 else "Negative" if c <= -0.05 else "Neutral"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civicmood.functions.text import clean_text_expr
 from civicmood.operators import tables
+from civicmood.operators.sentiment import analyze_sentiment
 from civicmood.plans import collect as collecting
 from civicmood.plans import jobs
 from civicmood.schemas import COMMENTS, POSTS, POST_COLUMNS, COMMENT_COLUMNS
@@ -266,3 +267,21 @@ def test_a_moved_row_empties_its_old_date_only(spark, d):
     assert written.count() == 1
     assert after.count() == store.count() == after.select("comment_id").distinct().count()
     assert after.where("created_date = '1999-01-01'").count() == 0
+    assert not any("1999" in name for name in os.listdir(path))
+
+
+def test_a_comment_listed_under_two_posts_counts_once(spark, d):
+    one = jobs.raw_comments(spark, d).where("length(trim(body)) > 20 and fetched_at is not null").limit(1)
+    again = one.withColumn("post_id", F.concat("post_id", F.lit("0"))).withColumn("score", F.lit(7).cast("long"))
+    both = one.union(again)
+    kept = sorted(r.post_id for r in both.collect())[0]
+    for newest_only in (False, True):
+        out = collecting.ingest_comments(both, both.select("run_id", "post_id"), jobs.lexicon(spark, d), newest_only=newest_only)
+        assert [r.post_id for r in out.rows.collect()] == [kept]
+        out.release()
+
+
+def test_blank_text_has_length_zero(spark, d):
+    rows = spark.createDataFrame([(1, " \n" * 8), (2, None), (3, " ok ")], "k int, t string")
+    found = {r.k: r.text_length for r in analyze_sentiment(rows, "t", ["k"], jobs.lexicon(spark, d)).collect()}
+    assert found == {1: 0, 2: 0, 3: 4}

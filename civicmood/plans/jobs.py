@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmood.operators import filters, ingest, keywords, people, runs, summaries, tables, toplists, trends
+from civicmood.operators import filters, ingest, keywords, people, runs, summaries, tables, toplists, topics, trends
 from civicmood.operators.common import recent
 from civicmood.operators.filters import FilterSpec
 from civicmood.operators.sentiment import analyze_sentiment, score_text
@@ -567,6 +567,11 @@ def trending_keywords_job(spark, data_dir):
     return keywords.trending_keywords(post_store(spark, data_dir))
 
 
+def discover_topics_job(spark, data_dir):
+    """Every stored post with its topic, and the topic's words, size and mood."""
+    return topics.discover_topics(post_store(spark, data_dir))
+
+
 # People and runs ----------------------------------------------------------------------------
 
 def author_sessions_job(spark, data_dir):

@@ -21,7 +21,7 @@ from civicmood.llm.common import byte_lengths, ragged, slices
 from civicmood.llm.words import MIX, Sequences, Words
 
 SLOTS = 1 << 17  # hashed word features
-SLICE_BYTES, PIECE_BYTES = 16 << 20, 4 << 20  # text tagged together, and text split into words together
+SLICE_BYTES, PIECE_BYTES = 4 << 20, 1 << 20  # text tagged together, and text split into words together
 SEGMENT = 256  # training texts are cut into sequences of this many words
 FIT_SEGMENTS = 1000  # sequences that the field is fitted to, picked evenly from the training texts
 STEPS = 40

@@ -27,7 +27,7 @@ from civicmood.schemas import (CITIES, COMMENT_STORE, COMMENTS, LEXICON, POST_ST
                                POST_COLUMNS, COMMENT_COLUMNS)
 from civicmood.session import ensure_utc, new_output_dir
 from civicmood.sources import exports, files, stores
-from civicmood.streaming import ingest_stream
+from civicmood.streaming import ingest_stream, rates
 from civicmood.functions.text import clean_text_expr
 
 # The stored tables hold the state as of this time; recent-window jobs look back from it.
@@ -251,6 +251,15 @@ def ingest_stream_job(spark, data_dir):
     return spark.read.schema(POSTS).parquet(posts_path).select(POST_COLUMNS)
 
 
+def live_comment_rates_job(spark, data_dir):
+    """Comments per community and hour, counted by a stream over the landed comments."""
+    root = new_output_dir(spark, "comment-rates")
+    landed = files.load_comments(spark, _path(data_dir, "raw_comments") + "*", stream=True)
+    rates.count_comments(landed, root, root + "-checkpoint").awaitTermination()
+    rates.late_comments(spark, root).write.parquet(root + "-late")
+    return rates.comment_rates(spark, root)
+
+
 def load_listings_job(spark, data_dir):
     """Landed listing rows with the declared schema."""
     return raw_listings(spark, data_dir)

@@ -623,3 +623,7 @@ SELECT 'comment', comment_id, created_utc FROM c, cutoff
 WHERE CASE WHEN stored THEN post_time < cutoff.at ELSE created_utc < cutoff.at AND created_utc <> {_NO_TIME} END"""
 
 EXPORT_STORES_SQL = "SELECT * FROM post_store"
+
+LIVE_COMMENT_RATES_SQL = f"""
+WITH known AS (SELECT subreddit, id, min({_epoch('created_utc')}) AS first FROM raw_comments WHERE created_utc IS NOT NULL GROUP BY 1, 2)
+SELECT subreddit, date_trunc('hour', first) AS hour, count(*) AS comments FROM known GROUP BY 1, 2"""

@@ -7,7 +7,8 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, Stri
                                StructField, StructType, TimestampType)
 
 
-def _schema(spec: str) -> StructType:
+def schema_of(spec: str) -> StructType:
+    """A schema from "name type" pairs."""
     types = {"bigint": LongType(), "string": StringType(), "double": DoubleType(),
              "timestamp": TimestampType(), "date": DateType(), "boolean": BooleanType()}
     fields = []
@@ -17,39 +18,39 @@ def _schema(spec: str) -> StructType:
     return StructType(fields)
 
 
-RAW_LISTINGS = _schema(
+RAW_LISTINGS = schema_of(
     "run_id bigint, subreddit string, source string, position bigint, id string, title string,"
     " selftext string, author string, created_utc double, score bigint, upvote_ratio double,"
     " num_comments bigint, url string, permalink string, fetched_at timestamp")
 
-RAW_COMMENTS = _schema(
+RAW_COMMENTS = schema_of(
     "run_id bigint, subreddit string, post_id string, position bigint, id string, author string,"
     " body string, score bigint, created_utc double, permalink string, depth bigint,"
     " fetched_at timestamp")
 
 # Normalized rows, before scoring.
-POST_FIELDS = _schema(
+POST_FIELDS = schema_of(
     "run_id bigint, post_id string, subreddit string, title string, text string, full_text string,"
     " author string, created_utc timestamp, score bigint, upvote_ratio double, num_comments bigint,"
     " url string, permalink string, source string, fetched_at timestamp")
 
-COMMENT_FIELDS = _schema(
+COMMENT_FIELDS = schema_of(
     "run_id bigint, comment_id string, post_id string, subreddit string, author string, body string,"
     " score bigint, created_utc timestamp, permalink string, depth bigint, fetched_at timestamp")
 
-SENTIMENT_FIELDS = _schema(
+SENTIMENT_FIELDS = schema_of(
     "positive double, neutral double, negative double, compound double, sentiment string,"
     " sentiment_bucket string, text_length bigint")
 
 # Stored tables as the legacy collector wrote them.
-POST_STORE = _schema(
+POST_STORE = schema_of(
     "post_id string, subreddit string, title string, text string, full_text string, author string,"
     " created_utc timestamp, score bigint, upvote_ratio double, num_comments bigint, url string,"
     " permalink string, source string, fetched_at timestamp, positive double, neutral double,"
     " negative double, compound double, sentiment string, sentiment_bucket string,"
     " text_length bigint, created_at timestamp, updated_at timestamp")
 
-COMMENT_STORE = _schema(
+COMMENT_STORE = schema_of(
     "comment_id string, post_id string, subreddit string, author string, body string, score bigint,"
     " created_utc timestamp, permalink string, depth bigint, fetched_at timestamp, positive double,"
     " neutral double, negative double, compound double, sentiment string, sentiment_bucket string,"
@@ -57,12 +58,12 @@ COMMENT_STORE = _schema(
 
 # Current keyed tables: the stored columns plus the run that wrote a row and
 # the partition column.
-_VERSION = _schema("run_id bigint, created_date date")
+_VERSION = schema_of("run_id bigint, created_date date")
 POSTS = StructType(POST_STORE.fields + _VERSION.fields)
 COMMENTS = StructType(COMMENT_STORE.fields + _VERSION.fields)
 
-CITIES = _schema("city string, subreddit string")
-LEXICON = _schema("term string, valence double")
+CITIES = schema_of("city string, subreddit string")
+LEXICON = schema_of("term string, valence double")
 
 POST_COLUMNS = [f.name for f in POSTS.fields]
 COMMENT_COLUMNS = [f.name for f in COMMENTS.fields]

@@ -36,7 +36,8 @@ from civicmood.sources.files import ensure_table, load_comments, load_listings
 APPLIED = StructType([StructField("batch_id", LongType()), StructField("run_ids", ArrayType(LongType()))])
 
 
-def _trigger(trigger):
+def trigger_options(trigger: str | None) -> dict:
+    """What starts a micro-batch: None for all that has landed, then stop, else an interval."""
     if trigger is None or trigger == "availableNow":
         return {"availableNow": True}
     return {"processingTime": trigger}
@@ -64,7 +65,7 @@ def ingest_stream(spark: SparkSession, listings_path: str, comments_path: str, p
         _make_folder(spark, target)
         landing.append(load(spark, path, fmt, stream=True, options=opts).writeStream.format("parquet").option("path", target)
                        .partitionBy("run_id").option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append")
-                       .trigger(**_trigger(trigger)).start())
+                       .trigger(**trigger_options(trigger)).start())
     if trigger is None or trigger == "availableNow":
         for query in landing:
             query.awaitTermination()
@@ -93,7 +94,7 @@ def ingest_stream(spark: SparkSession, listings_path: str, comments_path: str, p
                for name, (_, _, schema) in landed.items()]
     merger = (changed[0].union(changed[1]).writeStream.foreachBatch(merge_runs)
               .option("checkpointLocation", checkpoint + "/merges")
-              .trigger(**_trigger(trigger)).start())
+              .trigger(**trigger_options(trigger)).start())
     return *landing, merger
 
 

@@ -31,6 +31,10 @@ MARKED = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sharing|sidebar|social|"
     r"sponsored|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Words that, beside a marked one, still make an id that of a page's furniture, such as ``comment-list``.
+FURNITURE = re.compile(
+    r"(?:area|bar|block|bottom|box|button|container|content|form|full|icon|inner|item|left|link|list|main|nd|outer|page|panel|placeholder|"
+    r"post|primary|right|rd|secondary|section|site|slot|st|th|thread|title|top|unit|wrap|wrapper|zone|\d+)s?$", re.IGNORECASE)
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section",
           "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
@@ -39,20 +43,35 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Comments, declarations and elements without readable text go as one piece; else a tag: its slash, name and attributes.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|iframe|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)|"
-    r"""<(/?)([a-z][^\s/>]*+)((?>[^"'>]+|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>""", re.IGNORECASE | re.DOTALL)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(script|style|noscript|template|iframe|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)|"
+    r"""<(/?)([a-z][^\s/<>]*+)((?>[^"'<>]+|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/<>]*+)([^<>]*+)>""", re.IGNORECASE | re.DOTALL)
+MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 LEVELS = 6  # elements above a paragraph that get points
 SIBLING_SHARE = 0.2  # of the best element's points, from which a sibling is kept
 OUTSIDE_SHARE = 0.1  # of the page's text; if less lies outside marked elements, they frame the article
 PROSE = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
+FORM_SHARE = 0.5  # of the page's text; a form that holds more is a frame around the page
 SLICE_BYTES = 4 << 20
 
 
+def is_marked(attributes: str) -> bool:
+    """Whether an element's class, role or id tells that it is no part of an article.
+
+    An id is often made from a heading ("related-work", "share-prices"), so all its words
+    have to be such words.
+    """
+    for kind, *value in MARKS.findall(attributes):
+        value = unescape("".join(value))
+        if MARKED.search(value) and (kind.lower() != "id" or all(
+                MARKED.search(word) or FURNITURE.match(word) for word in re.split(r"[\s_-]+", value) if word)):
+            return True
+    return False
+
+
 class Element:
     __slots__ = ("tag", "parent", "dropped", "marks", "points", "block")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool, marks: int = 0):
+    def __init__(self, tag: str, parent: Element | None, dropped: str, marks: int = 0):
         self.tag, self.parent, self.dropped, self.marks, self.points = tag, parent, dropped, marks, 0.0
         self.block = self if tag in BLOCKS or parent is None else parent.block
 
@@ -60,14 +79,18 @@ class Element:
 class Page:
     """The blocks of text of one page, each with its innermost block element and the share of it in links.
 
-    Text inside more than ``most_marks`` marked elements is left out.
+    Text inside more than ``most_marks`` marked elements is left out, and that of forms
+    unless ``forms`` is set.
     """
 
-    def __init__(self, html: str, most_marks: int = 0):
-        self.most_marks = most_marks
+    def __init__(self, html: str, most_marks: int = 0, forms: bool = False):
+        self.most_marks, self.forms = most_marks, forms
+        self.in_forms = 0  # characters inside forms
+        self.open_tags: Counter[str] = Counter()
+        self.articles_open = 0
         self.articles: set[int] = set()  # numbers of marked elements around each <article> or <main>
         self.chars: Counter[int] = Counter()  # characters outside links, by the number of marked elements around them
-        self.at = Element("", None, False)
+        self.at = Element("", None, "")
         self.blocks: list[tuple[Element, str, float]] = []
         self.parts: list[str] = []
         self.linked = self.links = 0
@@ -94,13 +117,17 @@ class Page:
         if tag in VOID:
             return
         self.links += tag == "a"
-        dropped = self.at.dropped or tag in DROPPED
+        # An article's own header holds its title, and some pages are one large form.
+        kept = (tag == "header" and self.articles_open) or (tag == "form" and self.forms)
+        dropped = self.at.dropped or (tag if tag in DROPPED and not kept else "")
         marks = self.at.marks
         if not dropped and tag in ("main", "article"):
             self.articles.add(marks)
         elif not dropped and attributes and tag not in ("html", "body", "a"):
-            marks += any(MARKED.search(unescape("".join(mark))) for mark in MARKS.findall(attributes))
+            marks += is_marked(attributes)
         self.at = Element(tag, self.at, dropped, marks)
+        self.open_tags[tag] += 1
+        self.articles_open += tag in ("main", "article")
 
     def close(self, tag: str, _: str) -> None:
         if tag in BLOCKS:
@@ -109,6 +136,8 @@ class Page:
 
     def leave(self, tags: set[str], limits: set[str]) -> None:
         """Leave the innermost open element of ``tags`` unless one of ``limits`` is open inside it."""
+        if self.open_tags.keys().isdisjoint(tags):
+            return
         element = self.at
         while element.parent is not None and element.tag not in tags:
             if element.tag in limits:
@@ -118,10 +147,16 @@ class Page:
             return
         while self.at is not element.parent:
             self.links -= self.at.tag == "a"
+            if self.open_tags[self.at.tag] == 1:
+                del self.open_tags[self.at.tag]
+            else:
+                self.open_tags[self.at.tag] -= 1
+            self.articles_open -= self.at.tag in ("main", "article")
             self.at = self.at.parent
 
     def add(self, data: str) -> None:
         if not data or self.at.dropped:
+            self.in_forms += len(data.strip()) if self.at.dropped == "form" else 0
             return
         if not self.links:
             self.chars[self.at.marks] += len(data.strip())
@@ -160,20 +195,20 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = Page(html)
+    if forms := page.in_forms > FORM_SHARE * (page.in_forms + page.chars.total()):
+        page = Page(html, forms=True)
     if frames := page.frames():
-        page = Page(html, frames)
+        page = Page(html, frames, forms)
     scored = []
     for element, text, linked in page.blocks:
         points = (1 + min(len(text) / 100, 10) + text.count(",")) * (1 - linked)
         element.points += points
-        above, level = element.parent, 1
-        while above is not None and level <= LEVELS:
-            if above.tag in BLOCKS:
-                above.points += points / level
-                if above.points == points / level:
-                    scored.append(above)
-                level += 1
-            above = above.parent
+        above, level = element.parent and element.parent.block, 1
+        while above is not None and above.tag and level <= LEVELS:
+            above.points += points / level
+            if above.points == points / level:
+                scored.append(above)
+            above, level = above.parent.block, level + 1
     if not scored:
         return "\n\n".join(text for _, text, linked in page.blocks if linked < 0.5)
     best = max(scored, key=lambda e: e.points)
@@ -183,11 +218,15 @@ def main_text(html: str | None) -> str:
     if inside:
         while best.tag not in ("article", "main"):
             best = best.parent
-    kept = []
+    kept, tops = [], {best: best}
     for element, text, linked in page.blocks:
-        top = element
-        while top is not best and top.parent is not None and top.parent is not best.parent:
+        # The best element, the one beside it, or the root above the text; each element is passed once.
+        top, passed = element, []
+        while top not in tops and top.parent is not None and top.parent is not best.parent:
+            passed.append(top)
             top = top.parent
+        top = tops.get(top, top)
+        tops.update(dict.fromkeys(passed, top))
         beside = top.parent is best.parent and not inside
         if top is best or (beside and (top.points >= SIBLING_SHARE * best.points or (top.tag in PROSE and linked < 0.5))):
             kept.append(text)

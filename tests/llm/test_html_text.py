@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from civicmood.llm import html_text
 
 FIRST = "The harbour opened again on Monday, after weeks of repairs, and the first boats came in."
@@ -39,6 +41,28 @@ def test_frames_with_marked_names_are_kept():
     assert html_text.main_text(f'<div><p>{FIRST}</p></div><div class="comments">{f"<p>{SECOND}</p>" * 5}</div>') == FIRST
 
 
+def test_a_page_inside_one_form_is_kept():
+    search = "<form><input><p>Search, find, and look up</p></form>"
+    page = f'<body><form id="aspnetForm"><div class="menu">Home, News</div><div id="main"><p>{FIRST}</p><p>{SECOND}</p></div></form></body>'
+    assert html_text.main_text(page) == f"{FIRST}\n\n{SECOND}"
+    assert html_text.main_text(f"<body>{search}<div><p>{FIRST}</p></div></body>") == FIRST
+
+
+def test_headings_do_not_mark_their_sections():
+    page = f"""<article><header><h1>History of ads</h1></header><h2 id="related-work">Related work</h2><p id="share-prices">{FIRST}</p>
+    <section id="social-history"><p>{SECOND}</p></section><div id="comment-list"><p>{FIRST}</p></div><div id="ad-slot-3">Buy, buy</div></article>"""
+    assert html_text.main_text(page) == f"History of ads\n\nRelated work\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_broken_pages_take_time_in_proportion():
+    # Each of these once took time with the square of its length.
+    parts = ["<a ", '<a "', "<a", "<!", "<a '\"", "</p>", "<div>x", "<div></p>", "<b>y", "<p ='", "<!--"]
+    start = time.perf_counter()
+    for part in parts:
+        html_text.main_text(f"<p>{FIRST}</p>" + part * (1_000_000 // len(part) // 10))
+    assert time.perf_counter() - start < 20
+
+
 def test_odd_markup():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
     assert html_text.main_text("just text, 3 < 4") == "just text, 3 < 4"

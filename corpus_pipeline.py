@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir), where ``docs`` has the columns of ``documents``
 and ``data_dir`` holds the labels and benchmark tables. All but the last return the
-columns of ``documents``; the last returns the tokens.
+columns of ``documents``; the last returns the tokens. Null and empty texts pass all
+stages but count as copies of each other; further columns are dropped by the first stage.
 """
 
 from __future__ import annotations
@@ -47,9 +48,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, checked to decode to its very text."""
+    """Token ids of every document, and a digest of the text that they decode to; none for a null or empty text.
+
+    The ids are written before they are decoded, so that a task needs one Python worker
+    at a time.
+    """
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.decode(staged(bpe.encode(docs, ranks), "token_ids"), ranks).select(
         F.col("id").alias("doc_id"), "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

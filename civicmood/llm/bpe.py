@@ -25,8 +25,8 @@ from civicmood.llm.common import byte_lengths, ragged, slices
 # The published split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int32(2**31 - 1)  # rank of a pair that never merges
-SLICE_BYTES, SLICE_TOKENS = 4 << 20, 1 << 20
-CACHED_PIECES = 400_000  # pieces a worker remembers; it starts anew beyond
+SLICE_BYTES, SLICE_TOKENS = 1 << 20, 1 << 18
+CACHED_PIECES = 150_000  # pieces a worker remembers; it starts anew beyond
 MATRIX_CELLS = 1 << 21
 LONG_PIECE = 512  # bytes from which a piece is merged by a queue, as rounds over a row cost its length squared
 

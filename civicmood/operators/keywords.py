@@ -36,14 +36,17 @@ def top_keywords(df: DataFrame, column: str, n: int = DEFAULT_KEYWORDS,
 def keyword_sentiment(posts: DataFrame, stopwords: list[str] | None = None) -> DataFrame:
     """Per keyword: posts using it, occurrences, and the mean compound of those posts.
 
-    Tokens are first counted per (post, keyword); a post's tokens come from one
-    row, so that step collapses repeats inside the task before any shuffle.
+    ``post_id`` is unique, so a post's repeats of a word are told apart inside its row: in
+    sorted order, a word that equals the one before it repeats it. Only counts by keyword
+    are shuffled.
     """
-    words = posts.select("post_id", thousandths(F.col("compound")).alias("_c"),
-                         F.explode(keyword_runs(F.col("full_text"))).alias("keyword"))
-    per_post = words.where(~is_stopword(F.col("keyword"), stopwords)).groupBy("post_id", "keyword").agg(F.count(F.lit(1)).alias("_occ"), F.first("_c").alias("_c"))
-    agg = per_post.groupBy("keyword").agg(F.count(F.lit(1)).alias("posts"), F.sum("_occ").alias("occurrences"),
-                                          F.sum("_c").alias("_c_sum"), F.count("_c").alias("_c_n"))
+    ordered = posts.select(thousandths(F.col("compound")).alias("_c"), F.array_sort(keyword_runs(F.col("full_text"))).alias("_w"))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice("_w", 1, F.greatest(F.size("_w") - 1, F.lit(0))))
+    words = ordered.where(F.size("_w") > 0).select("_c", F.explode(F.arrays_zip(F.col("_w").alias("keyword"), before.alias("last"))).alias("_t")) \
+        .select("_c", "_t.keyword", (~F.col("_t.keyword").eqNullSafe(F.col("_t.last"))).alias("_first"))
+    agg = words.where(~is_stopword(F.col("keyword"), stopwords)).groupBy("keyword").agg(
+        F.count_if("_first").alias("posts"), F.count(F.lit(1)).alias("occurrences"),
+        F.sum(F.when(F.col("_first"), F.col("_c"))).alias("_c_sum"), F.count(F.when(F.col("_first"), F.col("_c"))).alias("_c_n"))
     return agg.select("keyword", "posts", F.col("occurrences").cast("long"),
                       mean_of_thousandths(F.col("_c_sum"), F.col("_c_n")).alias("avg_compound"))
 

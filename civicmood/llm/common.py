@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from civicmood.session import new_output_dir
 
@@ -90,5 +91,10 @@ SMALL_ROWS = 1_000_000  # rows of a few numbers each that every executor can hol
 
 
 def join_keys(df: DataFrame, found: DataFrame, on: str, how: str) -> DataFrame:
-    """Join a wide table to a staged table of keys and numbers, without moving the wide one if the other is small."""
-    return df.join(F.broadcast(found) if found.count() <= SMALL_ROWS else found, on, how)
+    """Join a wide table to a staged table of keys and numbers, without moving the wide one if the other is small.
+
+    Lists count too: every eight values in them as one more row.
+    """
+    lists = [F.size(f.name) for f in found.schema if isinstance(f.dataType, ArrayType)]
+    rows = found.select(F.sum(F.lit(1) + sum(lists, F.lit(0)) / 8)).first()[0] or 0
+    return df.join(F.broadcast(found) if rows <= SMALL_ROWS else found, on, how)

@@ -67,8 +67,8 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> Dat
 def remove_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents that contain no item, unchanged."""
     found = staged(find_items(docs, items, threshold).select("row_key").distinct(), "contaminated")
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    return join_keys(keyed, found, "row_key", "left_anti").select(*docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return join_keys(keyed, found, "row_key", "left_anti").select("doc.*")
 
 
 def find_items_job(spark, data_dir: str) -> DataFrame:

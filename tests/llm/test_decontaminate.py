@@ -41,3 +41,10 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.remove_contaminated(docs, items).count() == 1
     assert decontaminate.find_items(docs.limit(0), items).count() == 0
+
+
+def test_columns_with_clashing_names_stay(spark):
+    item = "which river runs through the old town of the two bridges"
+    docs = spark.createDataFrame([(1, item, "a", "b"), (2, "nothing of the kind", "c", None)], "doc_id long, text string, row_key string, doc string")
+    left = decontaminate.remove_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert left.columns == docs.columns and [tuple(r) for r in left.collect()] == [(2, "nothing of the kind", "c", None)]

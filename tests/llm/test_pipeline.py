@@ -42,3 +42,20 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert found.count() == 0 and found.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"]
+
+
+def test_one_line_stays_of_each_similar_pair_made_from_a_template(spark):
+    def shingles(text):
+        return {text[i:i + 8] for i in range(len(text) - 7)}
+
+    shared, rows, alike = prose(33).split(), [], []
+    for i in range(1200):
+        line = [*shared[:15], *prose(8).split(), *shared[15:]]
+        near = [*line[:5], "other", *line[6:28], prose(1), *line[29:]]
+        a, b = " ".join(line), " ".join(near)
+        rows += [(2 * i, a, "en", "a", len(a)), (2 * i + 1, b, "en", "a", len(b))]
+        if len(shingles(a) & shingles(b)) >= 0.8 * len(shingles(a) | shingles(b)):
+            alike.append({2 * i, 2 * i + 1})
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r["doc_id"] for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").select("doc_id").collect()}
+    assert len(alike) > 100 and not [pair for pair in alike if pair <= left]

@@ -14,7 +14,7 @@ from civicmood.operators import tables
 from civicmood.operators.sentiment import analyze_sentiment
 from civicmood.plans import collect as collecting
 from civicmood.plans import jobs
-from civicmood.schemas import COMMENTS, POSTS, POST_COLUMNS, COMMENT_COLUMNS
+from civicmood.schemas import COMMENTS, POSTS, POST_COLUMNS, COMMENT_COLUMNS, RAW_COMMENTS, RAW_LISTINGS
 from civicmood.sources import files, stores
 from civicmood.streaming import ingest_stream
 from tests.bruteforce_scorer import analyze
@@ -149,6 +149,27 @@ def test_stream_equals_batch_and_survives_restart_and_replay(spark, d):
     assert streamed_comments.exceptAll(batch.comments.select(COMMENT_COLUMNS)).count() == 0
 
 
+def test_many_runs_land_in_few_files(spark, d):
+    root, runs = _scratch(), 80
+    # Made up for the test: one post with one comment in each of many runs.
+    ids = spark.range(runs).select(F.col("id").alias("run_id"), F.lit("harborview").alias("subreddit"), F.lit(1).alias("position"),
+                                   F.concat(F.lit("p"), "id").alias("post_id"), F.lit(5).alias("score"), F.lit(1.7e9).alias("created_utc"),
+                                   F.lit(WRITTEN).alias("fetched_at"))
+    posts = ids.withColumns({"id": F.col("post_id"), "title": F.lit("A good day at the harbor"), "source": F.lit("hot")})
+    comments = ids.withColumns({"id": F.concat(F.lit("c"), "run_id"), "body": F.lit("What a good day it was")})
+    for name, rows, schema in (("listings", posts, RAW_LISTINGS), ("comments", comments, RAW_COMMENTS)):
+        rows.select([(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]) \
+            .coalesce(1).write.parquet(f"{root}/in/{name}")
+    posts_path = _table(spark, spark.createDataFrame([], POSTS), POSTS, "post_id")
+    comments_path = _table(spark, spark.createDataFrame([], COMMENTS), COMMENTS, "comment_id")
+    *_, q = ingest_stream(spark, root + "/in/listings", root + "/in/comments", posts_path, comments_path, root + "/landed", root + "/q",
+                          root + "/ckpt", jobs.cities(spark, d), jobs.lexicon(spark, d), written_at=WRITTEN)
+    q.awaitTermination()
+    assert spark.read.schema(POSTS).parquet(posts_path).count() == spark.read.schema(COMMENTS).parquet(comments_path).count() == runs
+    for name in ("listings", "comments"):
+        assert len(spark.read.parquet(f"{root}/landed/{name}").inputFiles()) < runs / 2
+
+
 def test_load_enforces_declared_schema(spark, d):
     root = _scratch()
     # Deliberately corrupted copy for the test: run ids stored as text.

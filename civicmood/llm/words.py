@@ -14,6 +14,7 @@ from civicmood.llm.common import ragged
 
 BASE = np.uint64(0x100000001B3)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+BLOCK_WORDS = 1 << 16
 
 
 @lru_cache(maxsize=1)
@@ -46,11 +47,15 @@ class Words:
         return len(self.starts)
 
     def hashes(self) -> np.ndarray:
-        """64-bit hash of each word."""
-        lengths = self.ends - self.starts
-        if not len(lengths):
-            return np.empty(0, np.uint64)
-        at = ragged(self.starts, lengths)
+        """64-bit hash of each word, made for a block of words at a time to bound the memory for their letters."""
+        found = np.empty(len(self), np.uint64)
+        for i in range(0, len(self), BLOCK_WORDS):
+            found[i:i + BLOCK_WORDS] = self._hashes(self.starts[i:i + BLOCK_WORDS], self.ends[i:i + BLOCK_WORDS])
+        return found
+
+    def _hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        lengths = ends - starts
+        at = ragged(starts, lengths)
         first = np.cumsum(lengths) - lengths
         powers = np.cumprod(np.full(int(lengths.max()), BASE))
         place = np.arange(len(at)) - np.repeat(first, lengths)

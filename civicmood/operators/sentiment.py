Scorer: word rules short enough for the JVM to compile

Symptom: ingest_stream spends most of its CPU time scoring texts; each word rule repeated the same sub-expressions in every branch.
Evidence: The generated method for the rules had 18,815 bytes of code. The JVM never compiles methods above 8000, so every word ran in its interpreter.
Fix: Each part of a rule stands once in its expression, and the context arrays are no longer cut to length. The method has 7,633 bytes; scores of 313,870 stored texts are unchanged to the last bit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1762 -> 1401 s, shuffle 4.89 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 6.68 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8318 -> 5070 s, shuffle 29.18 -> 29.18 GB, spill 0.00 -> 0.00 GB, read 40.54 -> 38.73 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2131 -> 1415 s, shuffle 4.87 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 6.54 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -74,9 +74,9 @@ class ScoringRules:
 DEFAULT_RULES = ScoringRules()
 
 
-def _is_upper(c: Column) -> Column:
-    """Python ``str.isupper()``: some cased character and none lower-case."""
-    return (F.upper(c) == c) & (F.lower(c) != c)
+def _is_upper(word: str, lowered: str) -> Column:
+    """Python ``str.isupper()`` of a word given with its lower-case form: some cased character and none lower-case."""
+    return (F.upper(word) == F.col(word)) & (F.col(lowered) != F.col(word))
 
 
 # A token loses its leading and trailing ASCII punctuation when at least three
@@ -100,9 +100,8 @@ def _booster(col: str, rules: ScoringRules) -> Column:
 
 
 def _shifted(arr: str, k: int) -> Column:
-    """Element i is ``arr[i - k]``; the first k are NULL."""
-    n = F.size(arr)
-    return F.concat(F.array_repeat(F.lit(None).cast("string"), k), F.slice(arr, 1, F.greatest(n - k, F.lit(0))))
+    """Element i is ``arr[i - k]``; the first k are NULL, and the last k stand past the end of ``arr``."""
+    return F.concat(F.array_repeat(F.lit(None).cast("string"), k), F.col(arr))
 
 
 def tokenize_for_scoring(df: DataFrame, text_col: str) -> DataFrame:
@@ -129,9 +128,11 @@ def tokenize_for_scoring(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def _token_contexts() -> Column:
-    """Each token with the three words before it and the one after it."""
-    nxt = F.concat(F.slice("_lower", 2, F.greatest(F.size("_lower") - 1, F.lit(0))),
-                   F.array(F.lit(None).cast("string")))
+    """Each token with the three words before it and the one after it.
+
+    Zipping fills short arrays with NULL, so up to three elements without a token follow the last one.
+    """
+    nxt = F.slice("_lower", 2, F.size("_lower"))
     return F.arrays_zip(F.col("_words").alias("raw"), F.col("_lower").alias("w"),
                         _shifted("_lower", 1).alias("p1"), _shifted("_lower", 2).alias("p2"),
                         _shifted("_lower", 3).alias("p3"), _shifted("_words", 1).alias("r1"),
@@ -140,61 +141,54 @@ def _token_contexts() -> Column:
 
 
 def _negated(word: str, rules: ScoringRules) -> Column:
-    return F.coalesce(_in_list(word, rules.negations) | F.col(word).contains("n't"), F.lit(False))
+    return _in_list(word, rules.negations) | F.col(word).contains("n't")
+
+
+def _caps_step(word: str, lowered: str, rules: ScoringRules) -> Column:
+    """What an all-caps word adds to the size of ``_v``, when only some words are all-caps."""
+    away = F.when(F.col("_v") > 0, F.lit(rules.caps_step)).otherwise(F.lit(-rules.caps_step))
+    return F.when(F.col("_cap_diff") & _is_upper(word, lowered), away).otherwise(F.lit(0.0))
 
 
 def _rule_valences(hits: DataFrame, rules: ScoringRules) -> DataFrame:
     """Apply the word-level rules to lexicon hits; adds the final ``_v``."""
     n = rules.negation_scalar
-    c = rules.caps_step
     p1, p2, p3 = F.col("p1"), F.col("p2"), F.col("p3")
     val = F.col("valence")
 
     # "no" before another lexicon word negates that word instead of scoring itself.
     v = F.when((F.col("w") == "no") & F.col("n1_in"), F.lit(0.0)).otherwise(val)
     no_before = F.coalesce((p1 == "no") | (p2 == "no") | ((p3 == "no") & p1.isin("or", "nor")), F.lit(False))
-    v = F.when(no_before, val * n).otherwise(v)
-    v = F.when(_is_upper(F.col("raw")) & F.col("_cap_diff"),
-               F.when(v > 0, v + c).otherwise(v - c)).otherwise(v)
-    hits = hits.withColumn("_v", v)
+    hits = hits.withColumn("_v", F.when(no_before, val * n).otherwise(v))
+    hits = hits.withColumn("_v", F.col("_v") + _caps_step("raw", "w", rules))
 
-    prev = [("p1", F.col("r1"), F.col("p1_in")), ("p2", F.col("r2"), F.col("p2_in")),
-            ("p3", F.col("r3"), F.col("p3_in"))]
+    prev = [("p1", "r1", F.col("p1_in")), ("p2", "r2", F.col("p2_in")), ("p3", "r3", F.col("p3_in"))]
     for k, (p_name, r, p_in) in enumerate(prev):
         p = F.col(p_name)
         cur = F.col("_v")
-        b = _booster(p_name, rules)
-        scalar = F.when(b.isNull(), F.lit(0.0)).otherwise(
-            F.when(cur < 0, -b).otherwise(b)
-            + F.when(_is_upper(r) & F.col("_cap_diff"), F.when(cur > 0, F.lit(c)).otherwise(F.lit(-c)))
-            .otherwise(F.lit(0.0)))
+        # Each part stands once in the expression: copies in every branch would make the
+        # generated method too long for the JVM to compile.
+        sign = F.when(cur < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+        step = F.coalesce(_booster(p_name, rules) * sign + _caps_step(r, p_name, rules), F.lit(0.0))
         if k:
-            scalar = scalar * rules.distance_damping[k]
-        nv = cur + scalar
+            step = step * rules.distance_damping[k]
         if k == 0:
-            nv = F.when(_negated("p1", rules), nv * n).otherwise(nv)
+            factor = F.when(_negated("p1", rules), n)
         elif k == 1:
-            nv = (F.when((p2 == "never") & p1.isin("so", "this"), nv * rules.never_so)
-                  .when((p2 == "without") & (p1 == "doubt"), nv)
-                  .when(_negated("p2", rules), nv * n).otherwise(nv))
+            factor = (F.when((p2 == "never") & p1.isin("so", "this"), rules.never_so)
+                      .when((p2 == "without") & (p1 == "doubt"), 1.0)
+                      .when(_negated("p2", rules), n))
         else:
-            nv = (F.when(((p3 == "never") & p2.isin("so", "this")) | p1.isin("so", "this"), nv * rules.never_so)
-                  .when((p3 == "without") & ((p2 == "doubt") | (p1 == "doubt")), nv)
-                  .when(_negated("p3", rules), nv * n).otherwise(nv))
-        hits = hits.withColumn("_v", F.when(p.isNotNull() & ~p_in, nv).otherwise(cur))
-
-    cur = F.col("_v")
-    least1 = p1 == "least"
-    hits = hits.withColumn("_v", F.when(
-        p2.isNotNull() & ~F.col("p1_in") & least1,
-        F.when((p2 != "at") & (p2 != "very"), cur * n).otherwise(cur))
-        .when(p1.isNotNull() & ~F.col("p1_in") & least1, cur * n).otherwise(cur))
+            factor = (F.when(((p3 == "never") & p2.isin("so", "this")) | p1.isin("so", "this"), rules.never_so)
+                      .when((p3 == "without") & ((p2 == "doubt") | (p1 == "doubt")), 1.0)
+                      .when(_negated("p3", rules), n))
+        hits = hits.withColumn("_v", F.when(p.isNotNull() & ~p_in, (cur + step) * factor.otherwise(1.0)).otherwise(cur))
 
+    least = (p1 == "least") & ~F.col("p1_in") & ~F.coalesce(p2.isin("at", "very"), F.lit(False))
     but = F.col("_but")
-    cur = F.col("_v")
-    return hits.withColumn("_v", F.when(but < 0, cur)
-                           .when(F.col("pos") < but, cur * rules.but_before)
-                           .when(F.col("pos") > but, cur * rules.but_after).otherwise(cur))
+    return hits.withColumn("_v", F.col("_v") * F.when(least, n).otherwise(1.0)
+                           * F.when((but >= 0) & (F.col("pos") < but), rules.but_before)
+                           .when((but >= 0) & (F.col("pos") > but), rules.but_after).otherwise(1.0))
 
 
 def score_text(df: DataFrame, text_col: str, key: list[str], lexicon: DataFrame,
@@ -218,7 +212,7 @@ def score_text(df: DataFrame, text_col: str, key: list[str], lexicon: DataFrame,
     for col_name in ("p1", "p2", "p3", "n1"):
         flag = checked.select(F.col("term").alias(col_name), F.lit(True).alias(col_name + "_found"))
         hits = hits.join(flag, col_name, "left")
-    hits = hits.withColumns({c + "_in": F.coalesce(F.col(c + "_found"), F.lit(False)) for c in ("p1", "p2", "p3", "n1")})
+    hits = hits.withColumns({c + "_in": F.col(c + "_found").isNotNull() for c in ("p1", "p2", "p3", "n1")})
     hits = _rule_valences(hits, rules)
 
     per_text = hits.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("pos", "_v"))).alias("_vs"))
@@ -234,22 +228,22 @@ def score_text(df: DataFrame, text_col: str, key: list[str], lexicon: DataFrame,
     punct = (F.least(F.col("_excl"), F.lit(rules.exclamation_max)) * rules.exclamation_step
              + F.when(F.col("_qm") > 1, F.when(F.col("_qm") <= 3, F.col("_qm") * rules.question_step)
                       .otherwise(F.lit(rules.question_max))).otherwise(F.lit(0.0)))
-    s = F.coalesce(F.col("_sum"), F.lit(0.0))
-    s = F.when(s > 0, s + punct).when(s < 0, s - punct).otherwise(s)
-    compound = s / F.sqrt(s * s + rules.alpha)
-    compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound))
-    ps = F.coalesce(F.col("_pos_sum"), F.lit(0.0))
-    ns = F.coalesce(F.col("_neg_sum"), F.lit(0.0))
-    neu = (F.col("_n") - F.coalesce(F.col("_polar"), F.lit(0))).cast("double")
-    ps2 = F.when(ps > F.abs(ns), ps + punct).otherwise(ps)
-    ns2 = F.when(ps < F.abs(ns), ns - punct).otherwise(ns)
-    out = out.withColumns({"_ps": ps2, "_ns": ns2, "_neu": neu, "_compound": compound})
-    out = out.withColumn("_total", F.col("_ps") + F.abs(F.col("_ns")) + F.col("_neu"))
+    out = out.withColumns({"_punct": punct} | {c: F.coalesce(c, F.lit(0.0)) for c in ("_sum", "_pos_sum", "_neg_sum")})
+    s, ps, ns, punct = F.col("_sum"), F.col("_pos_sum"), F.col("_neg_sum"), F.col("_punct")
+    out = out.withColumns({
+        "_s": F.when(s > 0, s + punct).when(s < 0, s - punct).otherwise(s),
+        "_ps": F.when(ps > F.abs(ns), ps + punct).otherwise(ps),
+        "_ns": F.when(ps < F.abs(ns), ns - punct).otherwise(ns),
+        "_neu": (F.col("_n") - F.coalesce(F.col("_polar"), F.lit(0))).cast("double")})
+    s = F.col("_s")
+    out = out.withColumns({"_compound": F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + rules.alpha))),
+                           "_total": F.col("_ps") + F.abs(F.col("_ns")) + F.col("_neu")})
     has = F.col("_n") > 0
+    out = out.withColumns({c: F.when(has, F.abs(F.col(c) / F.col("_total"))) for c in ("_ps", "_neu", "_ns")})
     out = out.withColumns({
-        "pos": F.when(has, python_round(F.abs(F.col("_ps") / F.col("_total")), 3)).otherwise(0.0),
-        "neu": F.when(has, python_round(F.abs(F.col("_neu") / F.col("_total")), 3)).otherwise(0.0),
-        "neg": F.when(has, python_round(F.abs(F.col("_ns") / F.col("_total")), 3)).otherwise(0.0),
+        "pos": F.when(has, python_round(F.col("_ps"), 3)).otherwise(0.0),
+        "neu": F.when(has, python_round(F.col("_neu"), 3)).otherwise(0.0),
+        "neg": F.when(has, python_round(F.col("_ns"), 3)).otherwise(0.0),
         "compound": F.when(has, python_round(F.col("_compound"), 4)).otherwise(0.0)})
     helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
     return out.drop(*helper)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -27,6 +29,27 @@ def test_fixture_sentences(spark):
     assert [got[i] for i in range(len(FIXTURES))] == [c for _, c in FIXTURES]
 
 
+def test_repeated_keys_and_missing_values(spark):
+    # Rows of one key share their sentiment words; a row without a key or a text has none.
+    rows = [("a", "good"), ("a", "a VERY bad day!!"), (None, "good"), ("b", None), ("c", " \t"), ("d", "plain words")]
+    out = score_text(spark.createDataFrame(rows, "id string, text string"), "text", ["id"], _lex(spark, [("good", 2.0), ("bad", -2.0)]))
+    got = {(r.id, r.text): (r.pos, r.neu, r.neg, r.compound) for r in out.collect()}
+    none = (0.0, 0.0, 0.0, 0.0)
+    assert got == dict(zip(rows, [(0.498, 0.166, 0.668, -0.2561), (0.312, 0.208, 0.48, -0.3839), (0.0, 1.0, 0.0, 0.0), none, none,
+                                  (0.0, 1.0, 0.0, 0.0)]))
+
+
+def test_generated_methods_are_short_enough_to_compile(spark):
+    d = data_dir("sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    scored = score_text(jobs.post_store(spark, d).select("post_id", "full_text"), "full_text", ["post_id"], jobs.lexicon(spark, d))
+    code = spark._jvm.PythonSQLUtils.explainString(scored._jdf.queryExecution(), "codegen")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    # The JVM leaves methods of more than 8000 bytes of code to its interpreter.
+    assert sizes and max(sizes) <= 8000
+
+
 RULE_CASES = [
     "I kind of like it", "no good", "no bad or nice", "not very good at all", "never so good",
     "this is without doubt good", "at least good", "the least good", "GOOD GOOD", "Really GOOD food",

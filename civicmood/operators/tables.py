Merges: date-partitioned writes no longer compute their rows twice

Symptom: upsert_comments ran the merge of stored and new comments twice, and read the whole stored table twice when first writing it.
Evidence: Range partitioning by date first runs the full plan of its rows to sample them: an extra scan of 243,869 rows, and a second read of the merge's shuffle with its sort and window.
Fix: Rows are rebalanced by date instead; adaptive execution splits busy dates over tasks and joins quiet ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1494 -> 1267 s, shuffle 3.59 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5670 -> 4312 s, shuffle 21.42 -> 21.43 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 19.58 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 1536 -> 1242 s, shuffle 3.59 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -92,16 +92,15 @@ def _staging_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/staging/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def clustered_by_date(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Rows range-partitioned by (created_date, key) for a date-partitioned write.
+def clustered_by_date(df: DataFrame) -> DataFrame:
+    """Rows of each ``created_date`` brought together for a date-partitioned write.
 
-    Each task then holds a few contiguous dates, so a write makes about one
-    file per date rather than one per task and date, and a date holding a
-    large share of the rows is still split across tasks by key.
+    A write then makes about one file per date rather than one per task and date.
+    Adaptive execution joins small dates in one task and splits a date that holds a
+    large share of the rows over several. Range partitioning would do the same, but it
+    first computes ``df`` once more to sample it.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("created_date")] + ([F.col(key)] if key else [])
-    return df.repartitionByRange(parts, *order)
+    return df.hint("rebalance", "created_date")
 
 
 def table_key(df: DataFrame) -> str | None:
@@ -110,7 +109,7 @@ def table_key(df: DataFrame) -> str | None:
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write a whole keyed table, partitioned by ``created_date``."""
-    clustered_by_date(df, table_key(df)).write.mode("overwrite").partitionBy("created_date").parquet(path)
+    clustered_by_date(df).write.mode("overwrite").partitionBy("created_date").parquet(path)
 
 
 def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, target: StructType,
@@ -147,7 +146,7 @@ def persist_merge(spark: SparkSession, path: str, batch: DataFrame, key: str, ta
 
     merged = merge_keyed(touched, stamped, key, target, written_at, keep_origin=True)
     staged = _staging_dir(spark, "merged")
-    clustered_by_date(merged, key).write.partitionBy("created_date").parquet(staged)
+    clustered_by_date(merged).write.partitionBy("created_date").parquet(staged)
     merged = spark.read.schema(StructType(target.fields + [StructField("_from_batch", IntegerType())])).parquet(staged)
     replace_dates(spark, path, staged, target, touched, touched_dates)
     return merged.where("_from_batch = 1").select(names)

@@ -62,7 +62,7 @@ def rescore_table(spark: SparkSession, path: str, schema: StructType, text_col:
     before = current.withColumns({"_old_compound": F.col("compound"), "_old_sentiment": F.col("sentiment")})
     renewed = score_distinct_texts(before, text_col, lexicon).withColumn("updated_at", timestamp_literal(written_at))
     staged = new_output_dir(spark, "rescored")
-    clustered_by_date(renewed, key).write.partitionBy("created_date").parquet(staged)
+    clustered_by_date(renewed).write.partitionBy("created_date").parquet(staged)
     dates = [r[0] for r in current.select("created_date").distinct().collect()]
     replace_dates(spark, path, staged, schema, current, dates)
     return spark.read.schema(renewed.schema).parquet(staged).select(
@@ -121,7 +121,7 @@ def prune_stores(spark: SparkSession, posts_path: str, comments_path: str, keep_
         key = table_key(touched)
         left = touched.join(gone.select(F.col("id").alias(key)), key, "left_anti").select(schema.names)
         staged = new_output_dir(spark, "remaining")
-        clustered_by_date(left, key).write.partitionBy("created_date").parquet(staged)
+        clustered_by_date(left).write.partitionBy("created_date").parquet(staged)
         replace_dates(spark, path, staged, schema, touched, dates)
     return removed.select("kind", "id", "created_utc")
 

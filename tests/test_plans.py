@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from civicmood.operators import filters
+from pyspark.sql import functions as F
+
+from civicmood.operators import filters, tables
 from civicmood.operators.filters import FilterSpec
 from civicmood.plans import collect as collecting
 from civicmood.plans import jobs
@@ -55,3 +57,12 @@ def test_column_pruning_reaches_the_scan(spark):
     d = data_dir("sf0.001")
     plan = _plan(jobs.city_ranking_job(spark, d))
     assert "ReadSchema: struct<subreddit:string,compound:double>" in plan
+
+
+def test_date_writes_compute_their_rows_once(spark):
+    # Range partitioning would run the rows' plan a second time to sample them.
+    rows = spark.range(20).withColumn("created_date", F.when(F.col("id") % 4 > 0, F.date_add(F.lit("2024-01-01"), (F.col("id") % 4).cast("int"))))
+    clustered = tables.clustered_by_date(rows)
+    plan = _plan(clustered)
+    assert "rangepartitioning" not in plan and "REBALANCE" in plan
+    assert clustered.exceptAll(rows).isEmpty() and clustered.count() == 20
